@@ -3,6 +3,7 @@
 from riskloom.functions.columns import (
     default_event,
     finite_or_null,
+    long_form,
     month_start,
     nan_to_null,
     progress,
@@ -12,6 +13,7 @@ from riskloom.functions.columns import (
 __all__ = [
     "default_event",
     "finite_or_null",
+    "long_form",
     "month_start",
     "nan_to_null",
     "progress",

@@ -58,3 +58,13 @@ def month_start(yyyymm: str | Column) -> Column:
     """First day of the month of an integer YYYYMM as a date."""
     m = _col(yyyymm)
     return F.make_date(F.floor(m / 100).cast("int"), (m % 100).cast("int"), F.lit(1))
+
+
+def long_form(df, keep, pairs, value_type: str = "double"):
+    """Unpivot ``pairs`` of (feature name, value column) into (keep..., feature, value) rows."""
+    if not pairs:
+        return df.select(
+            *keep, F.lit(None).cast("string").alias("feature"), F.lit(None).cast(value_type).alias("value")
+        ).limit(0)
+    structs = [F.struct(F.lit(n).alias("feature"), v.cast(value_type).alias("value")) for n, v in pairs]
+    return df.select(*keep, F.inline(F.array(*structs)))

@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions import long_form
 from riskloom.operators.lookup import lookup_column
 from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, TIME_KEY
 
@@ -132,7 +133,7 @@ def fit_target(
     """
     if prior is None:
         prior = train.agg(F.avg(F.col(label).cast("double"))).first()[0]
-        prior = float(prior) if prior is not None else 0.0
+        prior = float(prior) if prior is not None else None
     order = F.struct(*[F.col(c) for c in order_by])
     long = _long_levels(train, columns, keep=[F.col(label).cast("double").alias("__y"), order.alias("__o")])
     long = long.filter(F.col("level").isNotNull())
@@ -157,7 +158,8 @@ def fit_target(
         )
         m = F.least(F.col("n"), F.lit(early_stop)) - 1
         s = F.col("s")
-    code = (s + F.lit(a * prior)) / (m.cast("double") + F.lit(a))
+    prior_term = F.lit(None).cast("double") if prior is None else F.lit(a * prior)
+    code = (s + prior_term) / (m.cast("double") + F.lit(a))
     from riskloom.session import materialize
 
     levels = materialize(stats.select("column", "level", code.alias("code")), "target_levels")
@@ -195,8 +197,7 @@ class OneHotEncoding:
 
     def transform_long(self, df: DataFrame, keep: Sequence[str] = (LOAN_KEY,)) -> DataFrame:
         """Long form: (keep..., feature, value), one row per input row and feature."""
-        pairs = [F.struct(F.lit(n).alias("feature"), v.alias("value")) for n, v in self._exprs()]
-        return df.select(*keep, F.inline(F.array(*pairs)))
+        return long_form(df, keep, list(self._exprs()), "int")
 
 
 def fit_one_hot(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions import finite_or_null
+from riskloom.functions import finite_or_null, long_form
 from riskloom.operators.statistics import finite_view, pairwise_pearson
 
 REPORT_SCHEMA = T.StructType(
@@ -113,10 +113,7 @@ class MinMaxScaling:
 
     def transform_long(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Long form: (keep..., feature, value), one row per input row and kept feature."""
-        pairs = [F.struct(F.lit(c).alias("feature"), e.alias("value")) for c, e in self.expressions()]
-        if not pairs:
-            return df.select(*keep, F.lit(None).cast("string").alias("feature"), F.lit(None).cast("double").alias("value")).limit(0)
-        return df.select(*keep, F.inline(F.array(*pairs)))
+        return long_form(df, keep, list(self.expressions()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         meta = {"bounds": self.bounds, "dropped": self.dropped}

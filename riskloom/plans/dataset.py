@@ -58,4 +58,5 @@ def build_model_dataset(
     test = labelled.join(holdout, on=LOAN_KEY, how="left_semi").withColumn(FLAG, F.lit("test"))
     rest = labelled.join(holdout, on=LOAN_KEY, how="left_anti")
     split = time_split(rest, train_ratio, rows_per_range=rows_per_range)
-    return materialize(split.unionByName(test), "model_dataset", path)
+    columns = [*MODEL_COLUMNS, LABEL, PROGRESS_LABEL, FLAG]
+    return materialize(split.select(*columns).unionByName(test.select(*columns)), "model_dataset", path)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import long_form
 from riskloom.operators.cleaning import (
     cast_types,
     categorical_sentinels,
@@ -103,8 +104,7 @@ class Preparation:
     def transform_long(self, df: DataFrame, keep: Sequence[str] = (LOAN_KEY, FLAG)) -> DataFrame:
         wide = self.transform(df, keep)
         keep = [c for c in keep if c in wide.columns]
-        pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in self.features]
-        return wide.select(*keep, F.inline(F.array(*pairs)))
+        return long_form(wide, keep, [(c, F.col(c)) for c in self.features])
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.ordinal.save(os.path.join(path, "ordinal"))
