@@ -55,7 +55,7 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
         row = view.agg(*aggs).first()
         for i, j in pairs:
             vi, vj, xij = row[f"v{i}"], row[f"v{j}"], row[f"x{i}_{j}"]
-            out.append((cols[i], cols[j], n, _corr(n, vi, vj, xij)))
+            out.append((cols[i], cols[j], n, pearson_from_moments(n, vi, vj, xij)))
         return out
     aggs = []
     for i, j in pairs:
@@ -70,11 +70,12 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     for i, j in pairs:
         k = f"{i}_{j}"
         cnt = row[f"n{k}"] or 0
-        out.append((cols[i], cols[j], cnt, _corr(cnt, row[f"sxx{k}"], row[f"syy{k}"], row[f"sxy{k}"])))
+        out.append((cols[i], cols[j], cnt, pearson_from_moments(cnt, row[f"sxx{k}"], row[f"syy{k}"], row[f"sxy{k}"])))
     return out
 
 
-def _corr(n, sxx, syy, sxy):
+def pearson_from_moments(n, sxx, syy, sxy):
+    """Pearson r from centred moments; None when undefined."""
     if n is None or n < 2 or sxx is None or syy is None or sxy is None:
         return None
     if sxx <= 0 or syy <= 0:
