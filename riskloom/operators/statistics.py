@@ -57,6 +57,8 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
             vi, vj, xij = row[f"v{i}"], row[f"v{j}"], row[f"x{i}_{j}"]
             out.append((cols[i], cols[j], n, pearson_from_moments(n, vi, vj, xij)))
         return out
+    if len(pairs) >= WIDE_PAIRS:
+        return _pearson_by_moment_matrices(view, cols, [first[f"m{i}"] or 0.0 for i in range(len(cols))])
     aggs = []
     for i, j in pairs:
         y, x = F.col(cols[j]), F.col(cols[i])
@@ -74,6 +76,66 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     return out
 
 
+WIDE_PAIRS = 100
+_REL_TOL = 1e-12
+
+
+def _pearson_by_moment_matrices(view: DataFrame, cols: list[str], shifts: list[float]) -> list:
+    """Pairwise-complete Pearson for many pairs from per-partition moment matrices.
+
+    With X the shifted values (missing set to 0) and M the presence mask of
+    one Arrow batch, the pairwise-complete counts and sums are matrix
+    products: N = M'M, Sx = X'M, Sxx = (X*X)'M, Sxy = X'X.  Each task emits
+    p x p partial sums; a grouped sum adds them up.  Shifting by the column
+    means keeps the sums of squares well conditioned.
+    """
+    import numpy as np
+    import pandas as pd
+
+    p = len(cols)
+    shift = np.array(shifts, dtype="float64")
+
+    def moments(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            m = (~np.isnan(x)).astype("float64")
+            x0 = np.where(m > 0, x - shift, 0.0)
+            part = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)
+            acc = part if acc is None else tuple(a + b for a, b in zip(acc, part))
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        ii, jj = np.triu_indices(p, 1)
+        yield pd.DataFrame({
+            "i": ii.astype("int32"), "j": jj.astype("int32"), "n": n[ii, jj],
+            "sx": sx[ii, jj], "sy": sx[jj, ii], "sxx": sxx[ii, jj], "syy": sxx[jj, ii], "sxy": sxy[ii, jj],
+        })
+
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    sums = view.mapInPandas(moments, schema).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]]
+    ).collect()
+    got = {(r["i"], r["j"]): r for r in sums}
+    out = []
+    for i in range(p):
+        for j in range(i + 1, p):
+            r = got.get((i, j))
+            n = int(r["n"]) if r else 0
+            if n == 0:
+                out.append((cols[i], cols[j], 0, None))
+                continue
+            cxx = r["sxx"] - r["sx"] ** 2 / n
+            cyy = r["syy"] - r["sy"] ** 2 / n
+            cxy = r["sxy"] - r["sx"] * r["sy"] / n
+            # Cancellation leaves rounding noise where a side is constant over the pairs.
+            if cxx <= _REL_TOL * r["sxx"] or cyy <= _REL_TOL * r["syy"]:
+                out.append((cols[i], cols[j], n, None))
+                continue
+            out.append((cols[i], cols[j], n, pearson_from_moments(n, cxx, cyy, cxy)))
+    return out
+
+
 def pearson_from_moments(n, sxx, syy, sxy):
     """Pearson r from centred moments; None when undefined."""
     if n is None or n < 2 or sxx is None or syy is None or sxy is None:
