@@ -158,6 +158,7 @@ def run_training(
     n_guided: int = 5,
     folds: int = 5,
     seed: int = 42,
+    space: dict | None = None,
 ) -> tuple[SavedRun, DataFrame, float]:
     """Fit, search, train, score, evaluate and save; returns (run, scores, minutes).
 
@@ -167,7 +168,7 @@ def run_training(
     """
     clock = T.Stopwatch()
     p = prepare(dataset, derived, only)
-    trials, best = T.tune(_folded(p, folds), n_random, n_guided, folds, seed=seed)
+    trials, best = T.tune(_folded(p, folds), n_random, n_guided, folds, seed=seed, space=space)
     trials.write.mode("overwrite").parquet(os.path.join(out_dir, "trials"))
     model = T.fit(p.train, best, seed=seed)
     minutes = clock.minutes()
