@@ -231,6 +231,26 @@ def compare_variants(
     return spark.createDataFrame(rows, "model string, auc double, prs double, times double")
 
 
+def run_pipeline(
+    spark: SparkSession,
+    dataset: DataFrame,
+    out_dir: str,
+    derived: bool = False,
+    baseline: bool = False,
+    n_random: int = 50,
+    n_guided: int = 5,
+) -> tuple[DataFrame, DataFrame]:
+    """The whole modelling flow with its switches; returns (scores, per-split metrics).
+
+    ``baseline`` keeps only the credit score as a feature; ``derived`` adds
+    calendar features.  The modelling table may come from Parquet tables or
+    from text files read with :mod:`riskloom.sources.text`.
+    """
+    only = ["credit_score"] if baseline else None
+    _, scores, _ = run_training(spark, dataset, out_dir, derived=derived, only=only, n_random=n_random, n_guided=n_guided)
+    return scores, evaluate_scores(scores)
+
+
 def persist_and_reload_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score with the saved run, reload every artifact in a new session, score again."""
     run, _ = saved_default_run(spark, data_dir)

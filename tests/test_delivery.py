@@ -166,3 +166,33 @@ def test_summary_etl_round_trip(spark, small_dir, tmp_path):
     pdf = pd.read_parquet(os.path.join(small_dir, "loan_origination.parquet"))
     mean = {r["statistic"]: r for r in out.collect()}["mean"]["credit_score"]
     assert mean == pytest.approx(pdf["credit_score"].mean())
+
+
+def test_text_readers_round_trip(spark, small_dir, tmp_path):
+    from riskloom.sources.text import read_origination_text, read_performance_text, write_text
+    from riskloom.schemas import ORIGINATION_FILE_WIDTH
+
+    perf = spark.read.parquet(os.path.join(small_dir, "loan_performance.parquet"))
+    path = str(tmp_path / "perf_txt")
+    write_text(perf, path)
+    back = read_performance_text(spark, path)
+    assert back.count() == perf.count()
+    assert back.exceptAll(perf).count() == 0
+    assert read_performance_text(spark, path, limit=10).count() == 10
+    loans = spark.read.parquet(os.path.join(small_dir, "loan_origination.parquet"))
+    wide = loans.select("*", *[F.lit("x").alias(f"u{i}") for i in range(ORIGINATION_FILE_WIDTH - 26)])
+    opath = str(tmp_path / "orig_txt")
+    write_text(wide, opath)
+    assert read_origination_text(spark, opath).columns == loans.columns
+
+
+def test_read_bucketed_prunes(spark, mid_dir, tmp_path):
+    from riskloom.sources.text import read_bucketed
+
+    out = str(tmp_path / "conv")
+    J.convert_lines_to_parquet(spark, spark.read.parquet(os.path.join(mid_dir, "origination_lines.parquet")),
+                               spark.read.parquet(os.path.join(mid_dir, "performance_lines.parquet")), out)
+    all_rows = read_bucketed(spark, os.path.join(out, "performance"))
+    some = read_bucketed(spark, os.path.join(out, "performance"), buckets=[0, 1])
+    assert "row_hash" not in all_rows.columns
+    assert 0 < some.count() < all_rows.count()
