@@ -113,14 +113,22 @@ def null_profile(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(out, "column_name string, missing bigint, null_ratio double, has_missing boolean")
 
 
-def histogram(values: DataFrame, column: str) -> DataFrame:
-    """Automatic-width histogram: width = min(Sturges, Freedman-Diaconis).
-
-    Freedman-Diaconis is skipped when the IQR is 0; a constant column gets
-    one bin [v - 0.5, v + 0.5].  Bins are [lower, upper) with the last closed.
+def histogram(
+    values: DataFrame, column: str, edges: Sequence[float] | None = None, exclude: Sequence[float] = ()
+) -> DataFrame:
+    """Histogram with automatic width, or with given ``edges``.
+
+    Automatic width is min(Sturges, Freedman-Diaconis); Freedman-Diaconis is
+    skipped when the IQR is 0, and a constant column gets one bin
+    [v - 0.5, v + 0.5].  Bins are [lower, upper) with the last closed.
+    Values in ``exclude`` (not-available codes) are left out.
     """
     spark = values.sparkSession
     v = values.select(finite_or_null(F.col(column).cast("double")).alias("v")).filter(F.col("v").isNotNull())
+    if exclude:
+        v = v.filter(~F.col("v").isin(*[float(x) for x in exclude]))
+    if edges is not None:
+        return _histogram_given(v, sorted(float(e) for e in edges))
     st = v.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n, lo, hi = st["n"], st["lo"], st["hi"]
     schema = "bin int, lower double, upper double, count bigint"
@@ -151,6 +159,23 @@ def histogram(values: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _histogram_given(v: DataFrame, edges: list[float]) -> DataFrame:
+    """Counts per given bin [e_i, e_{i+1}), the last bin closed; values outside are not counted."""
+    from riskloom.operators.ordering import range_tag
+
+    spark = v.sparkSession
+    bins = len(edges) - 1
+    if bins < 1:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    tag = range_tag([F.col("v")], [(e,) for e in edges[1:-1]], [T.DoubleType()])
+    inside = v.filter((F.col("v") >= edges[0]) & (F.col("v") <= edges[-1]))
+    counts = inside.groupBy(tag.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    grid = spark.createDataFrame([(i, edges[i], edges[i + 1]) for i in range(bins)], "bin int, lower double, upper double")
+    return grid.join(counts, "bin", "left").select(
+        "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count")
+    )
+
+
 def kernel_density(values: DataFrame, column: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max.
 

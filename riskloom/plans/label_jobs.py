@@ -23,6 +23,7 @@ from riskloom.operators.labels import (
 from riskloom.plans.dataset import attach_labels as join_labels
 from riskloom.plans.dataset import build_labels
 from riskloom.plans.reports import (
+    delinquency_roll_rates as roll_rates,
     default_rate_by_channel as channel_rates,
     default_rate_by_credit_band as band_rates,
     default_rate_by_vintage as vintage_rates,
@@ -85,6 +86,10 @@ def delinquency_by_reporting_year(spark: SparkSession, data_dir: str) -> DataFra
     return yearly_panel(performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS, ZB_CODE]))
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return roll_rates(performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS]))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 DEFAULT_EVENT_EXPR_SQL = """CASE WHEN current_loan_delinquency_status IS NULL
@@ -178,3 +183,17 @@ SELECT (monthly_reporting_period // 100)::INTEGER AS year, count(*) AS rows,
        sum({DEFAULT_EVENT_EXPR_SQL})::DOUBLE / count(*) AS default_share
 FROM loan_performance GROUP BY 1
 """
+
+_BUCKET_SQL = """CASE WHEN regexp_full_match(status, '[0-9]+') THEN
+  CASE WHEN status::INTEGER = 0 THEN 'current' WHEN status::INTEGER = 1 THEN '30'
+       WHEN status::INTEGER = 2 THEN '60' ELSE '90+' END ELSE 'other' END"""
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH m AS (SELECT loan_sequence_number, monthly_reporting_period, max(current_loan_delinquency_status) AS status
+           FROM loan_performance GROUP BY 1, 2),
+b AS (SELECT loan_sequence_number, monthly_reporting_period, coalesce({_BUCKET_SQL}, 'other') AS bucket FROM m),
+t AS (SELECT lag(bucket) OVER (PARTITION BY loan_sequence_number ORDER BY monthly_reporting_period) AS from_bucket,
+             bucket AS to_bucket FROM b),
+c AS (SELECT from_bucket, to_bucket, count(*) AS moves FROM t WHERE from_bucket IS NOT NULL GROUP BY 1, 2)
+SELECT from_bucket, to_bucket, moves, moves / sum(moves) OVER (PARTITION BY from_bucket)::DOUBLE AS share FROM c
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import default_event
@@ -63,3 +63,36 @@ def delinquency_by_reporting_year(perf: DataFrame) -> DataFrame:
         "year", "rows", "loans", "default_rows",
         F.try_divide(F.col("default_rows").cast("double"), F.col("rows")).alias("default_share"),
     )
+
+
+def delinquency_bucket(status: str = STATUS) -> Column:
+    """'current', '30', '60', '90+' from months delinquent; 'other' for non-numeric codes and null."""
+    s = F.col(status)
+    months = F.when(s.rlike("^[0-9]+$"), s.cast("int"))
+    return (
+        F.when(months == 0, "current").when(months == 1, "30").when(months == 2, "60")
+        .when(months >= 3, "90+").otherwise("other")
+    )
+
+
+def delinquency_roll_rates(perf: DataFrame) -> DataFrame:
+    """Transitions between delinquency buckets from one reported month of a loan to its next.
+
+    Repeated and restated rows of a loan-month are first reduced to one status
+    (the largest text, so a restated delinquency wins), which also combines a
+    hot loan's re-sent history on the map side before the per-loan window.
+    One row per (from_bucket, to_bucket): loans moving, and their share of
+    all moves out of from_bucket.
+    """
+    monthly = perf.groupBy(LOAN_KEY, PERIOD).agg(F.max(STATUS).alias("status"))
+    w = Window.partitionBy(LOAN_KEY).orderBy(PERIOD)
+    moves = monthly.select(
+        delinquency_bucket("status").alias("to_bucket"),
+        F.lag(delinquency_bucket("status")).over(w).alias("from_bucket"),
+    ).filter(F.col("from_bucket").isNotNull())
+    counts = moves.groupBy("from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("moves"))
+    total = Window.partitionBy("from_bucket")
+    return counts.select(
+        "from_bucket", "to_bucket", "moves",
+        (F.col("moves") / F.sum("moves").over(total).cast("double")).alias("share"),
+    )

@@ -129,3 +129,9 @@ def test_profile_reports_run(spark, small_dir):
     for job in (J.profile_performance_table, J.profile_origination_table):
         out = job(spark, small_dir)
         assert out.filter("section = 'shape'").first()["value"] > 0
+
+
+def test_histogram_given_edges(spark):
+    df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 2.5, 3.0, 9999.0, None]], "x double")
+    got = [tuple(r) for r in profiling.histogram(df, "x", edges=[1, 2, 3], exclude=[9999]).orderBy("bin").collect()]
+    assert got == [(0, 1.0, 2.0, 1), (1, 2.0, 3.0, 3)]
