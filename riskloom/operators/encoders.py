@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import long_form
-from riskloom.operators.lookup import lookup_column
+from riskloom.operators.lookup import lookup_columns
 from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, TIME_KEY
 
 
@@ -44,13 +44,11 @@ class OrdinalEncoding:
     levels: DataFrame
     sizes: dict[str, int]
     suffix: str = "_ord_enc"
+    _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        out = df
-        for c in self.columns:
-            lv = self.levels.filter(F.col("column") == c)
-            out = lookup_column(out, c, lv, "level", "code", c + self.suffix, F.lit(self.sizes.get(c, 0)).cast("int"))
-        return out
+        defaults = {c: F.lit(self.sizes.get(c, 0)).cast("int") for c in self.columns}
+        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults, cache=self._cache)
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))
@@ -90,13 +88,11 @@ class TargetEncoding:
     levels: DataFrame
     prior: float
     suffix: str = "_enc"
+    _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        out = df
-        for c in self.columns:
-            lv = self.levels.filter(F.col("column") == c)
-            out = lookup_column(out, c, lv, "level", "code", c + self.suffix, F.lit(self.prior).cast("double"))
-        return out
+        defaults = {c: F.lit(self.prior).cast("double") for c in self.columns}
+        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults, cache=self._cache)
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))

@@ -33,7 +33,7 @@ def lookup_column(
 ) -> DataFrame:
     """Add ``out`` = value of ``df[key]`` in ``levels``, or ``default`` when absent or null."""
     n = levels.count()
-    if n <= inline_limit:
+    if n <= inline_limit and inline_limit >= 0:
         pairs = levels.select(level_col, value_col).collect()
         if not pairs:
             return df.withColumn(out, default)
@@ -47,3 +47,44 @@ def lookup_column(
         right = F.broadcast(right)
     joined = df.join(right, F.col(key) == F.col("__lvl"), "left")
     return joined.withColumn(out, F.coalesce(F.col("__val"), default)).drop("__lvl", "__val")
+
+
+def lookup_columns(
+    df: DataFrame,
+    levels: DataFrame,
+    columns: list[str],
+    suffix: str,
+    defaults: dict[str, Column],
+    inline_limit: int = INLINE_LIMIT,
+    broadcast_limit: int = BROADCAST_LIMIT,
+    cache: dict | None = None,
+) -> DataFrame:
+    """Add ``<c><suffix>`` for each column from a long (column, level, code) table.
+
+    Level counts of all columns come from one aggregate and all small level
+    maps from one collect; ``cache`` keeps them for repeated transforms.
+    """
+    cache = cache if cache is not None else {}
+    if "sizes" not in cache:
+        cache["sizes"] = {r[0]: r[1] for r in levels.groupBy("column").count().collect()}
+        small = [c for c in columns if cache["sizes"].get(c, 0) <= inline_limit]
+        maps: dict[str, list] = {c: [] for c in small}
+        if small:
+            for r in levels.filter(F.col("column").isin(small)).select("column", "level", "code").collect():
+                maps[r[0]].append((r[1], r[2]))
+        cache["maps"] = maps
+    sizes, maps = cache["sizes"], cache["maps"]
+    exprs = {}
+    out = df
+    for c in columns:
+        if c in maps:
+            kv = []
+            for level, code in maps[c]:
+                kv += [F.lit(level), F.lit(code)]
+            value = F.coalesce(F.try_element_at(F.create_map(*kv), F.col(c)), defaults[c]) if kv else defaults[c]
+            exprs[c + suffix] = value
+        else:
+            lv = levels.filter(F.col("column") == c)
+            out = lookup_column(out, c, lv, "level", "code", c + suffix, defaults[c],
+                                inline_limit=-1, broadcast_limit=broadcast_limit)
+    return out.select("*", *[v.alias(k) for k, v in exprs.items()])

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from riskloom.operators.ordering import range_tag, running_sums
 from riskloom.schemas import FLAG, LABEL
+from riskloom.session import materialize
 
 
 def stand_in_score(score_col: str = "credit_score") -> Column:
@@ -30,10 +31,11 @@ def stand_in_score(score_col: str = "credit_score") -> Column:
 
 def score_groups(scored: DataFrame, score: str = "score", label: str = LABEL, group: str = FLAG) -> DataFrame:
     """(group, score, pos, neg, tp, fp, P, N) per distinct score, cumulative in descending order."""
-    groups = scored.groupBy(group, score).agg(
+    # One row per (split, distinct score): written once, then scanned by each pass of the running sums.
+    groups = materialize(scored.groupBy(group, score).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum(1 - F.col(label).cast("long")).alias("neg"),
-    )
+    ), "score_groups")
     cum = running_sums(
         groups, [(group, True), (score, False)], {"tp": F.col("pos"), "fp": F.col("neg")}, group_cols=[group]
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import finite_or_null
 from riskloom.operators.ordering import running_sums
+from riskloom.session import materialize
 
 
 def finite_view(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -47,6 +48,8 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
     complete = all(first[f"c{i}"] == n for i in range(len(cols)))
     pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
     out = []
+    if len(pairs) >= WIDE_PAIRS:
+        return _pearson_by_moment_matrices(view, cols, [first[f"m{i}"] or 0.0 for i in range(len(cols))])
     if complete:
         means = [first[f"m{i}"] or 0.0 for i in range(len(cols))]
         centred = [F.col(c) - F.lit(means[idx[c]]) for c in cols]
@@ -57,8 +60,6 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
             vi, vj, xij = row[f"v{i}"], row[f"v{j}"], row[f"x{i}_{j}"]
             out.append((cols[i], cols[j], n, pearson_from_moments(n, vi, vj, xij)))
         return out
-    if len(pairs) >= WIDE_PAIRS:
-        return _pearson_by_moment_matrices(view, cols, [first[f"m{i}"] or 0.0 for i in range(len(cols))])
     aggs = []
     for i, j in pairs:
         y, x = F.col(cols[j]), F.col(cols[i])
@@ -160,7 +161,8 @@ def exact_quantiles(
     long = finite_view(df, cols).select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols]))
     ).filter(F.col("value").isNotNull())
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # One row per distinct value: written once, then scanned by each pass of the running sums.
+    counts = materialize(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")), "value_counts")
     cum = running_sums(counts, [("column_name", True), ("value", True)], {"cum": F.col("cnt")}, group_cols=["column_name"])
     totals = {r[0]: r[1] for r in counts.groupBy("column_name").agg(F.sum("cnt")).collect()}
     # Ranks (0-based) needed per column, then one pass to fetch the values at those ranks.

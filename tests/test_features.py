@@ -130,3 +130,17 @@ def test_prepare_features_never_uses_labels(spark, mid_dir):
     feats = {r[0] for r in out.select("feature").distinct().collect()}
     assert feats and not feats & {"default", "undefaulted_progress", "flag", "loan_sequence_number"}
     assert math.isfinite(out.agg(F.sum("value")).first()[0])
+
+
+def test_lookup_join_path_matches_inline_maps(spark):
+    from riskloom.operators.lookup import lookup_columns
+
+    levels = spark.createDataFrame([("c", "a", 0), ("c", "b", 1)], "column string, level string, code int")
+    df = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "c string")
+    defaults = {"c": F.lit(2)}
+    inline = lookup_columns(df, levels, ["c"], "_x", defaults).collect()
+    joined = lookup_columns(df, levels, ["c"], "_x", defaults, inline_limit=0).collect()
+    broadcast_off = lookup_columns(df, levels, ["c"], "_x", defaults, inline_limit=0, broadcast_limit=0).collect()
+    want = {"a": 0, "b": 1, "z": 2, None: 2}
+    for rows in (inline, joined, broadcast_off):
+        assert {r["c"]: r["c_x"] for r in rows} == want
