@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 OrderSpec = Sequence[tuple[str, bool]]  # (column name, ascending)
 
-DEFAULT_ROWS_PER_RANGE = 2_000_000
+DEFAULT_ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 4096
 _OVERSAMPLE = 32
 _MAX_OFFSET_ROWS = 1_000_000

@@ -175,14 +175,17 @@ def exact_quantiles(
         wanted[c] = ks
     if not wanted:
         return {c: [None] * len(probabilities) for c in cols}
-    # A value covers ranks [cum - cnt, cum - 1]; keep values covering a wanted rank.
-    rank_lo, rank_hi = F.col("cum") - F.col("cnt"), F.col("cum") - 1
-    keep = None
-    for c, ks in wanted.items():
-        for k in ks:
-            cond = (F.col("column_name") == F.lit(c)) & (rank_lo <= k) & (rank_hi >= k)
-            keep = cond if keep is None else keep | cond
-    hits = cum.filter(keep).select("column_name", "value", "cnt", "cum").collect()
+    # A value covers ranks [cum - cnt, cum - 1]; join it to the few wanted ranks of its column.
+    spark = df.sparkSession
+    want = spark.createDataFrame(
+        [(c, k) for c, ks in wanted.items() for k in sorted(ks)], "column_name string, k long"
+    ).withColumnRenamed("column_name", "__c")
+    cond = (
+        (F.col("column_name") == F.col("__c"))
+        & ((F.col("cum") - F.col("cnt")) <= F.col("k"))
+        & ((F.col("cum") - 1) >= F.col("k"))
+    )
+    hits = cum.join(F.broadcast(want), cond).select("column_name", "value", "cnt", "cum").distinct().collect()
     result: dict[str, list[float | None]] = {}
     for c in cols:
         n = totals.get(c)
