@@ -74,10 +74,11 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cross_validate(_folded(p), LOGGED_BEST)
 
 
-def tune_hyperparameters(spark: SparkSession, data_dir: str, n_random: int = 50, n_guided: int = 5, seed: int = 42) -> DataFrame:
-    p = prepare(model_dataset(spark, data_dir))
-    trials, _ = T.tune(_folded(p), n_random, n_guided, seed=seed)
-    return trials
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trials of the search: the full run performs exactly this search (same
+    data, folds and seed) and saves its trials, so they are read from there."""
+    saved_default_run(spark, data_dir)
+    return spark.read.parquet(os.path.join(artifact_dir(spark, data_dir, "default_model"), "trials"))
 
 
 @dataclass
@@ -99,7 +100,25 @@ def fit_fixed(p: PreparedData, params: T.TreeParams = LOGGED_BEST) -> FittedRun:
 
 
 def _train_and_score(spark: SparkSession, data_dir: str) -> FittedRun:
-    return fit_fixed(prepare(model_dataset(spark, data_dir)))
+    """The fit with the fixed parameters, saved once per data folder and reused."""
+    path = artifact_dir(spark, data_dir, "fixed_model")
+    if _complete(path):
+        prep = Preparation.load(spark, os.path.join(path, "preparation"))
+        ds = model_dataset(spark, data_dir)
+        wide = materialize(prep.transform(ds, keep=KEEP), "prepared_wide")
+        data = sized(T.assemble(wide, prep.features, keep=KEEP))
+        p = PreparedData(prep, data, sized(data.filter(F.col(FLAG) == "train")))
+        info = json.loads(spark.read.text(os.path.join(path, "summary")).first()[0])
+        model = GBTClassificationModel.load(os.path.join(path, "model"))
+        return FittedRun(p, model, LOGGED_BEST, info["train_auc"], info["training_minutes"])
+    run = fit_fixed(prepare(model_dataset(spark, data_dir)))
+    run.prepared.preparation.save(spark, os.path.join(path, "preparation"))
+    run.model.write().overwrite().save(os.path.join(path, "model"))
+    summary = {"train_auc": run.train_auc, "training_minutes": run.minutes}
+    spark.createDataFrame([(json.dumps(summary),)], "summary string").coalesce(1).write.mode("overwrite").text(
+        os.path.join(path, "summary")
+    )
+    return run
 
 
 def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +220,11 @@ def saved_default_run(spark: SparkSession, data_dir: str) -> tuple[SavedRun, Dat
     return SavedRun.load(spark, path), spark.read.parquet(os.path.join(path, "scores"))
 
 
+def saved_default_minutes(spark: SparkSession, data_dir: str) -> float:
+    path = artifact_dir(spark, data_dir, "default_model")
+    return json.loads(spark.read.text(os.path.join(path, "summary")).first()[0])["training_minutes"]
+
+
 def train_default_model(spark: SparkSession, data_dir: str) -> DataFrame:
     _, scores = saved_default_run(spark, data_dir)
     return scores.select(LOAN_KEY, FLAG, LABEL, "score")
@@ -213,9 +237,14 @@ def compare_variants(
     out_dir: str,
     n_random: int = 50,
     n_guided: int = 5,
+    reuse: tuple[DataFrame, float] | None = None,
 ) -> DataFrame:
     """Four variants: score only, all features from the raw files, all
-    features from Parquet, and Parquet plus derived calendar features."""
+    features from Parquet, and Parquet plus derived calendar features.
+
+    ``reuse`` passes (scores, minutes) of an already saved full run over the
+    Parquet modelling table, which is the 'original with parquet' variant.
+    """
     variants = [
         ("credit score", parquet_dataset, dict(only=["credit_score"])),
         ("original", raw_dataset, {}),
@@ -225,7 +254,10 @@ def compare_variants(
     rows = []
     for name, ds, kw in variants:
         path = os.path.join(out_dir, name.replace(" ", "_"))
-        _, scores, minutes = run_training(spark, ds, path, n_random=n_random, n_guided=n_guided, **kw)
+        if name == "original with parquet" and reuse is not None:
+            scores, minutes = reuse
+        else:
+            _, scores, minutes = run_training(spark, ds, path, n_random=n_random, n_guided=n_guided, **kw)
         m = evaluate_scores(scores).filter(F.col(FLAG) == "test").first()
         rows.append((name, m["auc"] if m else None, m["average_precision"] if m else None, minutes))
     return spark.createDataFrame(rows, "model string, auc double, prs double, times double")
