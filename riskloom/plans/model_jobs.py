@@ -238,6 +238,7 @@ def compare_variants(
     n_random: int = 50,
     n_guided: int = 5,
     reuse: tuple[DataFrame, float] | None = None,
+    **search,
 ) -> DataFrame:
     """Four variants: score only, all features from the raw files, all
     features from Parquet, and Parquet plus derived calendar features.
@@ -257,7 +258,7 @@ def compare_variants(
         if name == "original with parquet" and reuse is not None:
             scores, minutes = reuse
         else:
-            _, scores, minutes = run_training(spark, ds, path, n_random=n_random, n_guided=n_guided, **kw)
+            _, scores, minutes = run_training(spark, ds, path, n_random=n_random, n_guided=n_guided, **kw, **search)
         m = evaluate_scores(scores).filter(F.col(FLAG) == "test").first()
         rows.append((name, m["auc"] if m else None, m["average_precision"] if m else None, minutes))
     return spark.createDataFrame(rows, "model string, auc double, prs double, times double")

@@ -50,3 +50,21 @@ def test_new_deliveries_score_with_unseen_levels(spark, mid_dir, saved):
     assert a.count() == loans.count() == loans.select("loan_sequence_number").distinct().count()
     assert a.exceptAll(b).count() == 0
     assert a.filter(F.col("score").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+
+
+def test_compare_variants_small_search(spark, mid_dir, tmp_path):
+    from riskloom.plans.dataset import build_labels
+    from riskloom.plans.dataset import build_model_dataset as assemble
+    from riskloom.sources.tables import label_inputs, origination
+    from riskloom.sources.text import read_origination_text, write_text
+
+    loans = origination(spark, mid_dir)
+    raw = str(tmp_path / "raw")
+    write_text(loans.select("*", *[F.lit(None).cast("string").alias(f"u{i}") for i in range(6)]), raw)
+    labels = build_labels(label_inputs(spark, mid_dir))
+    out = M.compare_variants(
+        spark, assemble(read_origination_text(spark, raw), labels), assemble(loans, labels), str(tmp_path / "runs"),
+        n_random=1, n_guided=1, folds=2, space=SMALL_SPACE,
+    ).collect()
+    assert [r["model"] for r in out] == ["credit score", "original", "original with parquet", "feature eng with parquet"]
+    assert all(0 <= r["auc"] <= 1 and 0 <= r["prs"] <= 1 and r["times"] > 0 for r in out)
