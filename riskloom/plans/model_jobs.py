@@ -285,11 +285,25 @@ def run_pipeline(
 
 
 def persist_and_reload_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score with the saved run, reload every artifact in a new session, score again."""
+    """Score with the saved run, reload every artifact in a new session, score again.
+
+    The labels table is written too and read back in the new session; a
+    reloaded table that differs from the written one is an error.
+    """
+    from riskloom.operators.labels import label_loans
+    from riskloom.plans.dataset import build_labels
+    from riskloom.sources.tables import label_inputs
+
     run, _ = saved_default_run(spark, data_dir)
+    labels_path = os.path.join(run.path, "labels")
+    build_labels(label_inputs(spark, data_dir), path=labels_path)
     ds = model_dataset(spark, data_dir)
     before = run.score(ds, [LOAN_KEY, FLAG]).withColumnRenamed("score", "score_saved")
     fresh = spark.newSession()
+    reloaded_labels = fresh.read.parquet(labels_path)
+    labels_now = label_loans(label_inputs(spark, data_dir))
+    if reloaded_labels.exceptAll(labels_now).count() or labels_now.exceptAll(reloaded_labels).count():
+        raise RuntimeError("reloaded labels differ from the written labels")
     reloaded = SavedRun.load(fresh, run.path)
     ds2 = fresh.read.parquet(*ds.inputFiles())
     after = reloaded.score(ds2, [LOAN_KEY]).withColumnRenamed("score", "score_reloaded")

@@ -68,3 +68,12 @@ def test_compare_variants_small_search(spark, mid_dir, tmp_path):
     ).collect()
     assert [r["model"] for r in out] == ["credit score", "original", "original with parquet", "feature eng with parquet"]
     assert all(0 <= r["auc"] <= 1 and 0 <= r["prs"] <= 1 and r["times"] > 0 for r in out)
+
+
+def test_persist_and_reload_job_with_saved_run(spark, mid_dir, saved, monkeypatch):
+    _, run, _, _, path = saved
+    monkeypatch.setattr(M, "saved_default_run", lambda s, d: (M.SavedRun.load(s, path), None))
+    out = M.persist_and_reload_artifacts(spark, mid_dir)
+    assert out.columns == ["loan_sequence_number", "flag", "score_saved", "score_reloaded"]
+    assert out.count() == model_dataset(spark, mid_dir).count()
+    assert out.filter(F.col("score_saved") != F.col("score_reloaded")).count() == 0
