@@ -11,13 +11,9 @@ of every loan a batch touched are written under the batch id.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskloom.operators.labels import DEFAULT_HORIZON, WINDOW_ORDER
 from riskloom.schemas import (
@@ -34,46 +30,54 @@ LABEL_SCHEMA = f"{LOAN_KEY} string, `{LABEL}` int, {PROGRESS_LABEL} double, heal
 STATE_SCHEMA = "rows string"
 
 
-def _order_key(row: tuple) -> tuple:
-    # Ascending with nulls first on every window column.
-    return tuple((v is not None, v) for v in row)
-
-
-def _is_default(status, code) -> bool:
-    return status is None or status not in HEALTHY_STATUSES or code in DEFAULT_ZERO_BALANCE_CODES
-
-
-def window_labels(rows: list[tuple]) -> tuple[int, float | None, int]:
-    """(default, undefaulted progress, healthy rows) of window rows in WINDOW_ORDER layout."""
-    default, best, healthy = 0, None, 0
-    for period, age, remaining, status, code in rows:
-        if _is_default(status, code):
-            default = 1
-            continue
-        healthy += 1
-        if age is not None and remaining is not None and age + remaining != 0:
-            p = age / (age + remaining)
-            best = p if best is None or p > best else best
-    return default, best, healthy
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return int(v) if hasattr(v, "item") and not isinstance(v, str) else v
-
-
 def make_updater(horizon: int = DEFAULT_HORIZON):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per-loan state update.
+
+    Everything the workers run is defined inside this closure, so it ships
+    to Python workers by value and needs no import of this package there.
+    """
+    order = list(WINDOW_ORDER)
+    healthy_statuses = set(HEALTHY_STATUSES)
+    default_codes = set(DEFAULT_ZERO_BALANCE_CODES)
+    key_col, label_col, progress_col = LOAN_KEY, LABEL, PROGRESS_LABEL
+
+    def order_key(row: tuple) -> tuple:
+        # Ascending with nulls first on every window column.
+        return tuple((v is not None, v) for v in row)
+
+    def clean(v):
+        if v is None or (isinstance(v, float) and v != v):
+            return None
+        if isinstance(v, str):
+            return v
+        return int(v)
+
+    def labels_of(rows: list) -> tuple:
+        default, best, healthy = 0, None, 0
+        for _period, age, remaining, status, code in rows:
+            if status is None or status not in healthy_statuses or code in default_codes:
+                default = 1
+                continue
+            healthy += 1
+            if age is not None and remaining is not None and age + remaining != 0:
+                p = age / (age + remaining)
+                best = p if best is None or p > best else best
+        return default, best, healthy
+
+    def update(key: tuple, batches, state):
+        import json
+
+        import pandas as pd
+
         rows = [tuple(r) for r in json.loads(state.get[0])] if state.exists else []
         for pdf in batches:
-            sub = pdf[WINDOW_ORDER].astype(object).where(pdf[WINDOW_ORDER].notna(), None)
-            rows.extend(tuple(_clean(v) for v in r) for r in sub.itertuples(index=False, name=None))
-        rows.sort(key=_order_key)
+            sub = pdf[order].astype(object).where(pdf[order].notna(), None)
+            rows.extend(tuple(clean(v) for v in r) for r in sub.itertuples(index=False, name=None))
+        rows.sort(key=order_key)
         rows = rows[:horizon]
         state.update((json.dumps(rows),))
-        d, p, h = window_labels(rows)
-        yield pd.DataFrame([{LOAN_KEY: key[0], LABEL: d, PROGRESS_LABEL: p, "healthy_rows": h}])
+        d, p, h = labels_of(rows)
+        yield pd.DataFrame([{key_col: key[0], label_col: d, progress_col: p, "healthy_rows": h}])
 
     return update
 
