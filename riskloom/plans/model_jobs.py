@@ -202,10 +202,25 @@ def run_training(
     return SavedRun(p.preparation, model, out_dir), scores, minutes
 
 
+def _fingerprint(data_dir: str) -> str:
+    """Library version, data folder and, for local folders, each table's size and change time."""
+    from riskloom import __version__
+
+    parts = [__version__, os.path.abspath(data_dir)]
+    for table in ("loan_origination", "loan_performance", "origination_lines"):
+        path = os.path.join(data_dir, f"{table}.parquet")
+        if os.path.exists(path):
+            for root, _dirs, files in os.walk(path):
+                for f in sorted(files):
+                    st = os.stat(os.path.join(root, f))
+                    parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
 def artifact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Deterministic artifact folder for a run over one data folder."""
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return os.path.join(checkpoint_root(spark), "riskloom", "artifacts", digest, name)
+    """Artifact folder of a run over one data folder; a new library version or
+    changed local input files give a new folder."""
+    return os.path.join(checkpoint_root(spark), "riskloom", "artifacts", _fingerprint(data_dir), name)
 
 
 def _complete(path: str) -> bool:

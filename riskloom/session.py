@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Scratch paths created by this process, so they can be released later.
+_CREATED: list[str] = []
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -32,7 +34,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run of one job."""
     root = checkpoint_root(spark)
-    return os.path.join(root, "riskloom", f"{name}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(root, "riskloom", f"{name}-{uuid.uuid4().hex[:12]}")
+    _CREATED.append(path)
+    return path
 
 
 def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -46,3 +50,21 @@ def materialize(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     target = path or scratch_path(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process wrote; returns how many.
+
+    Only paths made by :func:`scratch_path` in this process are removed.
+    DataFrames still reading them must not be used afterwards.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _CREATED:
+        p = jvm.org.apache.hadoop.fs.Path(_CREATED.pop())
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            fs.delete(p, True)
+            removed += 1
+    return removed
