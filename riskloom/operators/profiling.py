@@ -302,13 +302,20 @@ def _corr_with(view: DataFrame, target: str, cols: Sequence[str]) -> dict:
 
 
 def approx_distinct_levels(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts of string columns, with an exact null flag."""
+    """HyperLogLog++ distinct counts of string columns, with an exact null flag.
+
+    The columns are stacked into (column, value) rows and grouped by column,
+    so the plan holds one sketch buffer instead of one per column.
+    """
     cols = list(columns) if columns is not None else string_columns(df)
-    row = df.agg(
-        *[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(cols)],
-        *[F.max(F.col(c).isNull().cast("int")).alias(f"n{i}") for i, c in enumerate(cols)],
-    ).first()
-    out = [(c, row[f"d{i}"], bool(row[f"n{i}"])) for i, c in enumerate(cols)]
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in cols])))
+    got = {
+        r["column_name"]: (r["levels"], bool(r["n"]))
+        for r in long.groupBy("column_name").agg(
+            F.approx_count_distinct("v", rsd).alias("levels"), F.max(F.col("v").isNull().cast("int")).alias("n")
+        ).collect()
+    }
+    out = [(c, *got.get(c, (0, False))) for c in cols]
     return df.sparkSession.createDataFrame(out, "column_name string, levels bigint, nulls_present boolean")
 
 
