@@ -24,6 +24,7 @@ from riskloom.plans.dataset import attach_labels as join_labels
 from riskloom.plans.dataset import build_labels
 from riskloom.plans.reports import (
     delinquency_roll_rates as roll_rates,
+    vintage_default_curves as vintage_curves,
     default_rate_by_channel as channel_rates,
     default_rate_by_credit_band as band_rates,
     default_rate_by_vintage as vintage_rates,
@@ -86,6 +87,11 @@ def delinquency_by_reporting_year(spark: SparkSession, data_dir: str) -> DataFra
     return yearly_panel(performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS, ZB_CODE]))
 
 
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    perf = performance(spark, data_dir, [LOAN_KEY, "loan_age", STATUS, ZB_CODE])
+    return vintage_curves(origination(spark, data_dir), perf)
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates(performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS]))
 
@@ -197,3 +203,18 @@ t AS (SELECT lag(bucket) OVER (PARTITION BY loan_sequence_number ORDER BY monthl
 c AS (SELECT from_bucket, to_bucket, count(*) AS moves FROM t WHERE from_bucket IS NOT NULL GROUP BY 1, 2)
 SELECT from_bucket, to_bucket, moves, moves / sum(moves) OVER (PARTITION BY from_bucket)::DOUBLE AS share FROM c
 """
+
+VINTAGE_DEFAULT_CURVES_SQL = f"""
+WITH f AS (SELECT loan_sequence_number, min(CASE WHEN ({DEFAULT_EVENT_EXPR_SQL}) = 1 THEN loan_age END) AS default_age
+           FROM loan_performance GROUP BY 1),
+j AS (SELECT (o.first_payment_date // 100)::INTEGER AS first_payment_year, f.default_age
+      FROM loan_origination o LEFT JOIN f USING (loan_sequence_number)),
+s AS (SELECT first_payment_year, count(*) AS loans FROM j GROUP BY 1),
+a AS (SELECT first_payment_year, default_age, count(*) AS new_defaults FROM j WHERE default_age IS NOT NULL GROUP BY 1, 2)
+SELECT a.first_payment_year, a.default_age AS loan_age, s.loans, a.new_defaults,
+       sum(a.new_defaults) OVER (PARTITION BY a.first_payment_year ORDER BY a.default_age
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS defaulted,
+       sum(a.new_defaults) OVER (PARTITION BY a.first_payment_year ORDER BY a.default_age
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE / s.loans AS cumulative_default_rate
+FROM a JOIN s USING (first_payment_year)
+"""

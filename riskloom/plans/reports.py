@@ -96,3 +96,33 @@ def delinquency_roll_rates(perf: DataFrame) -> DataFrame:
         "from_bucket", "to_bucket", "moves",
         (F.col("moves") / F.sum("moves").over(total).cast("double")).alias("share"),
     )
+
+
+def vintage_default_curves(loans: DataFrame, perf: DataFrame) -> DataFrame:
+    """Cumulative share of each first-payment year's loans that have had a
+    default event by each loan age.
+
+    The panel is first reduced to one row per loan (the youngest age with a
+    default event, a partial aggregate that combines re-sent rows on the map
+    side), then joined to the one-row-per-loan origination table, so the join
+    has no hot key.  The curve walks the small (year, age) table.
+    """
+    ev = default_event(STATUS, ZB_CODE)
+    first = perf.groupBy(LOAN_KEY).agg(F.min(F.when(ev == 1, F.col("loan_age"))).alias("default_age"))
+    vint = loans.select(LOAN_KEY, F.floor(F.col("first_payment_date") / 100).cast("int").alias("first_payment_year"))
+    joined = vint.join(first, LOAN_KEY, "left")
+    sizes = joined.groupBy("first_payment_year").agg(F.count(F.lit(1)).alias("loans"))
+    at_age = joined.filter(F.col("default_age").isNotNull()).groupBy("first_payment_year", "default_age").agg(
+        F.count(F.lit(1)).alias("new_defaults")
+    )
+    w = Window.partitionBy("first_payment_year").orderBy("default_age").rowsBetween(Window.unboundedPreceding, 0)
+    curve = at_age.select(
+        "first_payment_year",
+        F.col("default_age").alias("loan_age"),
+        "new_defaults",
+        F.sum("new_defaults").over(w).alias("defaulted"),
+    )
+    return curve.join(F.broadcast(sizes), "first_payment_year").select(
+        "first_payment_year", "loan_age", "loans", "new_defaults", "defaulted",
+        (F.col("defaulted") / F.col("loans").cast("double")).alias("cumulative_default_rate"),
+    )

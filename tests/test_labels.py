@@ -22,6 +22,7 @@ CASES = [
     ("default_rate_by_credit_band", J.DEFAULT_RATE_BY_CREDIT_BAND_SQL),
     ("delinquency_by_reporting_year", J.DELINQUENCY_BY_REPORTING_YEAR_SQL),
     ("delinquency_roll_rates", J.DELINQUENCY_ROLL_RATES_SQL),
+    ("vintage_default_curves", J.VINTAGE_DEFAULT_CURVES_SQL),
 ]
 
 
