@@ -24,6 +24,7 @@ from riskloom.plans.dataset import attach_labels as join_labels
 from riskloom.plans.dataset import build_labels
 from riskloom.plans.reports import (
     delinquency_roll_rates as roll_rates,
+    loss_severity_by_state as state_severity,
     vintage_default_curves as vintage_curves,
     default_rate_by_channel as channel_rates,
     default_rate_by_credit_band as band_rates,
@@ -92,6 +93,11 @@ def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage_curves(origination(spark, data_dir), perf)
 
 
+def loss_severity_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    perf = performance(spark, data_dir, [LOAN_KEY, PERIOD, "actual_loss", "zero_balance_removal_upb"])
+    return state_severity(origination(spark, data_dir), perf)
+
+
 def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return roll_rates(performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS]))
 
@@ -218,3 +224,15 @@ SELECT a.first_payment_year, a.default_age AS loan_age, s.loans, a.new_defaults,
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE / s.loans AS cumulative_default_rate
 FROM a JOIN s USING (first_payment_year)
 """
+
+LOSS_SEVERITY_BY_STATE_SQL = """
+WITH r AS (SELECT loan_sequence_number, actual_loss, zero_balance_removal_upb AS removed_upb,
+                  row_number() OVER (PARTITION BY loan_sequence_number ORDER BY monthly_reporting_period DESC,
+                                     actual_loss DESC, zero_balance_removal_upb DESC) AS rn
+           FROM loan_performance WHERE actual_loss IS NOT NULL AND zero_balance_removal_upb IS NOT NULL),
+l AS (SELECT * FROM r WHERE rn = 1)
+SELECT o.property_state, count(*) AS loans_with_loss, sum(-l.actual_loss) AS total_loss,
+       sum(l.removed_upb) AS removed_upb,
+       CASE WHEN sum(l.removed_upb) = 0 THEN NULL ELSE sum(-l.actual_loss) / sum(l.removed_upb) END AS severity
+FROM loan_origination o JOIN l USING (loan_sequence_number) GROUP BY 1
+"""

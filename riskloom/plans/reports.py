@@ -126,3 +126,27 @@ def vintage_default_curves(loans: DataFrame, perf: DataFrame) -> DataFrame:
         "first_payment_year", "loan_age", "loans", "new_defaults", "defaulted",
         (F.col("defaulted") / F.col("loans").cast("double")).alias("cumulative_default_rate"),
     )
+
+
+def loss_severity_by_state(loans: DataFrame, perf: DataFrame) -> DataFrame:
+    """Realised loss over the balance removed at termination, by property state.
+
+    Losses are recorded as negative amounts on termination rows.  Each loan
+    contributes its latest row with a recorded loss (a restated month is
+    resolved by the larger amounts; re-sent copies collapse in a partial
+    aggregate); the per-loan table then joins the one-row-per-loan
+    origination table.  severity = total loss / total removed balance.
+    """
+    with_loss = perf.filter(F.col("actual_loss").isNotNull() & F.col("zero_balance_removal_upb").isNotNull())
+    last = with_loss.groupBy(LOAN_KEY).agg(
+        F.max(F.struct(F.col(PERIOD), F.col("actual_loss"), F.col("zero_balance_removal_upb"))).alias("t")
+    ).select(LOAN_KEY, (-F.col("t.actual_loss")).alias("loss"), F.col("t.zero_balance_removal_upb").alias("removed_upb"))
+    joined = loans.select(LOAN_KEY, "property_state").join(last, LOAN_KEY)
+    return joined.groupBy("property_state").agg(
+        F.count(F.lit(1)).alias("loans_with_loss"),
+        F.sum("loss").alias("total_loss"),
+        F.sum("removed_upb").alias("removed_upb"),
+    ).select(
+        "property_state", "loans_with_loss", "total_loss", "removed_upb",
+        F.try_divide(F.col("total_loss"), F.col("removed_upb")).alias("severity"),
+    )

@@ -23,6 +23,7 @@ CASES = [
     ("delinquency_by_reporting_year", J.DELINQUENCY_BY_REPORTING_YEAR_SQL),
     ("delinquency_roll_rates", J.DELINQUENCY_ROLL_RATES_SQL),
     ("vintage_default_curves", J.VINTAGE_DEFAULT_CURVES_SQL),
+    ("loss_severity_by_state", J.LOSS_SEVERITY_BY_STATE_SQL),
 ]
 
 
