@@ -93,15 +93,15 @@ def pack_ids(ids: list[int]) -> bytes:
 _PLAIN_WORD = re.compile("([a-zß-öø-ÿ]*)([.,;:!?$%&*#|()\\[\\]-]*)")
 
 
-#: A full stop or comma that belongs to more than the end of a word.
-_INNER_MARK = re.compile(r"[\W_][.,]|[.,]\S")
+class _Remembered(dict):
+    """Computes the value of a key that is asked for the first time."""
 
+    def __init__(self, compute):
+        self._compute = compute
 
-def _split_words(text: str) -> list[str]:
-    """Cut at white space, and before stops and commas where they only end words."""
-    if not _INNER_MARK.search(text):
-        text = text.replace(".", " .").replace(",", " ,")
-    return text.replace("\n", " ").split(" ")
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
 
 
 class TokenIds:
@@ -118,7 +118,7 @@ class TokenIds:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words: dict[str, bytes] = {}
+        self._words = _Remembered(self._word)
         probe = self._encode("É, \n a"), self._encode("é") + self._encode(",") + self._encode("a")
         self._by_word = probe[0] == probe[1] and self._merge("é") + self._merge(",") == self._encode("É,")
 
@@ -135,10 +135,7 @@ class TokenIds:
     def _word(self, word: str) -> bytes:
         if plain := _PLAIN_WORD.fullmatch(word.lower()):
             letters, marks = plain.groups()
-            if not marks:
-                return self._merge(letters)
-            known = self._words
-            return (known.get(letters) or self._merge(letters)) + (known.get(marks) or self._merge(marks))
+            return self._words[letters] + self._words[marks] if letters and marks else self._merge(letters or marks)
         return self._encode(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -147,10 +144,7 @@ class TokenIds:
         known = self._words
         if len(known) > _REMEMBERED:
             known.clear()
-        cut = [_split_words(text) for text in texts]
-        for word in {word for words in cut for word in words if word not in known}:
-            known[word] = self._word(word)
-        return [b"".join(map(known.__getitem__, words)) for words in cut]
+        return [b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
 
 
 _ENCODERS: dict[str, TokenIds] = {}
