@@ -32,7 +32,7 @@ from riskloom.session import materialize, scratch_path
 
 _DICTIONARY_FRAME = 0x184D2A5D  # the skippable frame that carries the dictionary
 _FRAME = 0xFD2FB528
-_SAMPLE_BYTES = 1 << 20
+_SAMPLES, _SAMPLE_BYTES = 64, 1 << 13
 _DICTIONARY_BYTES = 1 << 15
 _READ_BYTES = 1 << 18
 _CHUNK_BYTES = 1 << 20
@@ -207,7 +207,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, date: datetime |
         if not first:
             return
         records = [build_record(r["page_id"], r["url"], r["html"].encode(), r["refers_to"], stamp) for r in first]
-        dictionary = _dictionary([r[:_READ_BYTES] for r in records])
+        dictionary = _dictionary([r[:_SAMPLE_BYTES] for r in records[:_SAMPLES]])
         encoder = zstandard.ZstdCompressor(
             level=_LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         )
