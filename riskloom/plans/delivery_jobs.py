@@ -17,7 +17,9 @@ from riskloom.operators.ingest import DeliveryLedger, merge_performance, upsert_
 from riskloom.operators.labels import label_loans
 from riskloom.plans.dataset import build_labels
 from riskloom.schemas import LABEL, LABEL_INPUT_COLUMNS, LOAN_KEY, PROGRESS_LABEL
-from riskloom.session import materialize, scratch_path
+from pyspark.sql.types import StructType
+
+from riskloom.session import materialize, read_if_written, scratch_path
 from riskloom.sources.delivery import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
@@ -32,12 +34,19 @@ HASH_BUCKETS = 50
 ROWS_PER_FILE = 2_000_000
 
 
+def parse_lines(lines: DataFrame, layout: Layout, quarantine_path: str | None = None) -> DataFrame:
+    """Typed rows of the valid lines; the others are written to their own table with file, line and reason."""
+    annotated = annotate(lines, layout)
+    materialize(rejected_lines(annotated, layout, f"{layout.name}_lines"), "quarantine", quarantine_path)
+    return valid_rows(annotated, layout)
+
+
 def parse_origination_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_rows(annotate(origination_lines(spark, data_dir), ORIGINATION_LAYOUT), ORIGINATION_LAYOUT)
+    return parse_lines(origination_lines(spark, data_dir), ORIGINATION_LAYOUT)
 
 
 def parse_performance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return valid_rows(annotate(performance_lines(spark, data_dir), PERFORMANCE_LAYOUT), PERFORMANCE_LAYOUT)
+    return parse_lines(performance_lines(spark, data_dir), PERFORMANCE_LAYOUT)
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +103,12 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, base: DataFrame, lines: DataFrame, layout: Layout, merge) -> DataFrame:
     ann = materialize(annotate(lines, layout), f"annotated_{layout.name}")
-    rejected_lines(ann, layout, f"{layout.name}_lines").write.mode("append").parquet(os.path.join(root, "_quarantine"))
+    quarantined = os.path.join(root, "_quarantine")
+    rejected = rejected_lines(ann, layout, f"{layout.name}_lines")
+    before = read_if_written(spark, quarantined)
+    if before is not None:
+        rejected = rejected.join(before.select("file_name", "line_number"), ["file_name", "line_number"], "left_anti").select(before.columns)
+    rejected.write.mode("append").parquet(quarantined)
     delivered = valid_rows(ann, layout, keep_delivery=True)
     return DeliveryLedger(spark, root, base).apply(delivered, merge)
 
@@ -147,11 +161,14 @@ def refresh_labels_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_labels(stored, merged, delivered).select(LOAN_KEY, LABEL, PROGRESS_LABEL)
 
 
-def summary_etl(spark: SparkSession, csv_path: str, out_path: str) -> DataFrame:
-    """Read a headered CSV, summarise its numeric columns, write the summary as Parquet."""
+def summary_etl(spark: SparkSession, csv_path: str, out_path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a headered CSV, summarise its numeric columns, write the summary as Parquet.
+
+    Without a ``schema`` types are inferred, and codes written in digits count as numbers.
+    """
     from riskloom.operators.profiling import describe, numeric_columns
 
-    table = spark.read.option("header", True).option("inferSchema", True).csv(csv_path)
+    table = spark.read.csv(csv_path, schema=schema, header=True, inferSchema=schema is None)
     cols = numeric_columns(table)
     desc = describe(table, cols).collect()
     stats = [("count", "count"), ("mean", "mean"), ("std", "std"), ("min", "min"),

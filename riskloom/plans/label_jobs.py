@@ -201,8 +201,15 @@ _BUCKET_SQL = """CASE WHEN regexp_full_match(status, '[0-9]+') THEN
        WHEN status::INTEGER = 2 THEN '60' ELSE '90+' END ELSE 'other' END"""
 
 DELINQUENCY_ROLL_RATES_SQL = f"""
-WITH m AS (SELECT loan_sequence_number, monthly_reporting_period, max(current_loan_delinquency_status) AS status
-           FROM loan_performance GROUP BY 1, 2),
+WITH r AS (SELECT loan_sequence_number, monthly_reporting_period, current_loan_delinquency_status AS status,
+                  row_number() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period ORDER BY
+                    CASE WHEN current_loan_delinquency_status IS NULL THEN 3
+                         WHEN regexp_matches(current_loan_delinquency_status, '[A-Za-z]') THEN 0
+                         WHEN regexp_full_match(current_loan_delinquency_status, '[0-9]+') THEN 1 ELSE 2 END,
+                    coalesce(TRY_CAST(current_loan_delinquency_status AS INTEGER), -1) DESC,
+                    current_loan_delinquency_status DESC) AS n
+           FROM loan_performance),
+m AS (SELECT loan_sequence_number, monthly_reporting_period, status FROM r WHERE n = 1),
 b AS (SELECT loan_sequence_number, monthly_reporting_period, coalesce({_BUCKET_SQL}, 'other') AS bucket FROM m),
 t AS (SELECT lag(bucket) OVER (PARTITION BY loan_sequence_number ORDER BY monthly_reporting_period) AS from_bucket,
              bucket AS to_bucket FROM b),
@@ -211,25 +218,27 @@ SELECT from_bucket, to_bucket, moves, moves / sum(moves) OVER (PARTITION BY from
 """
 
 VINTAGE_DEFAULT_CURVES_SQL = f"""
-WITH f AS (SELECT loan_sequence_number, min(CASE WHEN ({DEFAULT_EVENT_EXPR_SQL}) = 1 THEN loan_age END) AS default_age
+WITH f AS (SELECT loan_sequence_number, min(CASE WHEN ({DEFAULT_EVENT_EXPR_SQL}) = 1 THEN loan_age END) AS default_age,
+                  max(loan_age) AS age
            FROM loan_performance GROUP BY 1),
-j AS (SELECT (o.first_payment_date // 100)::INTEGER AS first_payment_year, f.default_age
+j AS (SELECT (o.first_payment_date // 100)::INTEGER AS first_payment_year, greatest(f.default_age, 0) AS default_age, f.default_age AS raw_age, f.age
       FROM loan_origination o LEFT JOIN f USING (loan_sequence_number)),
-s AS (SELECT first_payment_year, count(*) AS loans FROM j GROUP BY 1),
-a AS (SELECT first_payment_year, default_age, count(*) AS new_defaults FROM j WHERE default_age IS NOT NULL GROUP BY 1, 2)
-SELECT a.first_payment_year, a.default_age AS loan_age, s.loans, a.new_defaults,
-       sum(a.new_defaults) OVER (PARTITION BY a.first_payment_year ORDER BY a.default_age
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS defaulted,
-       sum(a.new_defaults) OVER (PARTITION BY a.first_payment_year ORDER BY a.default_age
-                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE / s.loans AS cumulative_default_rate
-FROM a JOIN s USING (first_payment_year)
+s AS (SELECT first_payment_year, count(*) AS loans, max(age) AS oldest FROM j GROUP BY 1),
+g AS (SELECT first_payment_year, loans, unnest(range(0, oldest + 1))::INTEGER AS loan_age FROM s WHERE oldest >= 0),
+a AS (SELECT first_payment_year, default_age, count(*) AS new_defaults FROM j WHERE raw_age IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT g.first_payment_year, g.loan_age, g.loans, coalesce(a.new_defaults, 0) AS new_defaults
+      FROM g LEFT JOIN a ON a.first_payment_year = g.first_payment_year AND a.default_age = g.loan_age)
+SELECT first_payment_year, loan_age, loans, new_defaults, sum(new_defaults) OVER w AS defaulted,
+       (sum(new_defaults) OVER w)::DOUBLE / loans AS cumulative_default_rate
+FROM c WINDOW w AS (PARTITION BY first_payment_year ORDER BY loan_age ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 LOSS_SEVERITY_BY_STATE_SQL = """
 WITH r AS (SELECT loan_sequence_number, actual_loss, zero_balance_removal_upb AS removed_upb,
                   row_number() OVER (PARTITION BY loan_sequence_number ORDER BY monthly_reporting_period DESC,
-                                     actual_loss DESC, zero_balance_removal_upb DESC) AS rn
-           FROM loan_performance WHERE actual_loss IS NOT NULL AND zero_balance_removal_upb IS NOT NULL),
+                                     actual_loss, zero_balance_removal_upb DESC) AS rn
+           FROM loan_performance WHERE actual_loss IS NOT NULL AND zero_balance_removal_upb IS NOT NULL
+             AND NOT isnan(actual_loss) AND NOT isnan(zero_balance_removal_upb)),
 l AS (SELECT * FROM r WHERE rn = 1)
 SELECT o.property_state, count(*) AS loans_with_loss, sum(-l.actual_loss) AS total_loss,
        sum(l.removed_upb) AS removed_upb,

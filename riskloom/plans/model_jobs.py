@@ -25,7 +25,7 @@ from riskloom.operators.metrics import evaluate_scores, roc_auc
 from riskloom.plans.features import Preparation, fit_preparation
 from riskloom.plans.split_jobs import model_dataset
 from riskloom.schemas import FLAG, LABEL, LOAN_KEY, ORIGINATION_FIELDS
-from riskloom.session import checkpoint_root, materialize
+from riskloom.session import checkpoint_root, materialize, path_exists
 from riskloom.sources.delivery import ORIGINATION_LAYOUT, annotate, valid_rows
 from riskloom.sources.tables import origination_lines
 
@@ -102,7 +102,7 @@ def fit_fixed(p: PreparedData, params: T.TreeParams = LOGGED_BEST) -> FittedRun:
 def _train_and_score(spark: SparkSession, data_dir: str) -> FittedRun:
     """The fit with the fixed parameters, saved once per data folder and reused."""
     path = artifact_dir(spark, data_dir, "fixed_model")
-    if _complete(path):
+    if _complete(spark, path):
         prep = Preparation.load(spark, os.path.join(path, "preparation"))
         ds = model_dataset(spark, data_dir)
         wide = materialize(prep.transform(ds, keep=KEEP), "prepared_wide")
@@ -209,7 +209,9 @@ def _fingerprint(data_dir: str) -> str:
     parts = [__version__, os.path.abspath(data_dir)]
     for table in ("loan_origination", "loan_performance", "origination_lines"):
         path = os.path.join(data_dir, f"{table}.parquet")
-        if os.path.exists(path):
+        if os.path.isfile(path):
+            parts.append(f"{table}:{os.path.getsize(path)}:{os.stat(path).st_mtime_ns}")
+        elif os.path.exists(path):
             for root, _dirs, files in os.walk(path):
                 for f in sorted(files):
                     st = os.stat(os.path.join(root, f))
@@ -223,14 +225,14 @@ def artifact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(checkpoint_root(spark), "riskloom", "artifacts", _fingerprint(data_dir), name)
 
 
-def _complete(path: str) -> bool:
-    return os.path.exists(os.path.join(path, "summary", "_SUCCESS"))
+def _complete(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, os.path.join(path, "summary", "_SUCCESS"))
 
 
 def saved_default_run(spark: SparkSession, data_dir: str) -> tuple[SavedRun, DataFrame]:
     """The saved result of the full run over ``data_dir``, training it first if absent."""
     path = artifact_dir(spark, data_dir, "default_model")
-    if not _complete(path):
+    if not _complete(spark, path):
         run_training(spark, model_dataset(spark, data_dir), path)
     return SavedRun.load(spark, path), spark.read.parquet(os.path.join(path, "scores"))
 

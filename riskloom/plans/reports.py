@@ -79,12 +79,15 @@ def delinquency_roll_rates(perf: DataFrame) -> DataFrame:
     """Transitions between delinquency buckets from one reported month of a loan to its next.
 
     Repeated and restated rows of a loan-month are first reduced to one status
-    (the largest text, so a restated delinquency wins), which also combines a
+    (a lettered code over a number of months, more months over fewer), which also combines a
     hot loan's re-sent history on the map side before the per-loan window.
     One row per (from_bucket, to_bucket): loans moving, and their share of
     all moves out of from_bucket.
     """
-    monthly = perf.groupBy(LOAN_KEY, PERIOD).agg(F.max(STATUS).alias("status"))
+    status = F.col(STATUS)
+    months = F.coalesce(F.when(status.rlike("^[0-9]+$"), status.cast("int")), F.lit(-1))
+    worst = F.max_by(status, F.when(status.isNotNull(), F.struct(status.rlike("[A-Za-z]"), months, status)))
+    monthly = perf.groupBy(LOAN_KEY, PERIOD).agg(worst.alias("status"))
     w = Window.partitionBy(LOAN_KEY).orderBy(PERIOD)
     moves = monthly.select(
         delinquency_bucket("status").alias("to_bucket"),
@@ -105,24 +108,27 @@ def vintage_default_curves(loans: DataFrame, perf: DataFrame) -> DataFrame:
     The panel is first reduced to one row per loan (the youngest age with a
     default event, a partial aggregate that combines re-sent rows on the map
     side), then joined to the one-row-per-loan origination table, so the join
-    has no hot key.  The curve walks the small (year, age) table.
+    has no hot key.  The curve walks the small (year, age) table, which has a
+    row for every age from 0 to the oldest reported of the year's loans.
     """
     ev = default_event(STATUS, ZB_CODE)
-    first = perf.groupBy(LOAN_KEY).agg(F.min(F.when(ev == 1, F.col("loan_age"))).alias("default_age"))
+    first = perf.groupBy(LOAN_KEY).agg(F.min(F.when(ev == 1, F.col("loan_age"))).alias("default_age"), F.max("loan_age").alias("age"))
     vint = loans.select(LOAN_KEY, F.floor(F.col("first_payment_date") / 100).cast("int").alias("first_payment_year"))
     joined = vint.join(first, LOAN_KEY, "left")
-    sizes = joined.groupBy("first_payment_year").agg(F.count(F.lit(1)).alias("loans"))
-    at_age = joined.filter(F.col("default_age").isNotNull()).groupBy("first_payment_year", "default_age").agg(
+    sizes = joined.groupBy("first_payment_year").agg(F.count(F.lit(1)).alias("loans"), F.max("age").alias("oldest"))
+    ages = sizes.filter(F.col("oldest") >= 0).select(
+        "first_payment_year", "loans", F.explode(F.sequence(F.lit(0), "oldest")).alias("loan_age")
+    )
+    at_age = joined.filter(F.col("default_age").isNotNull()).groupBy(
+        "first_payment_year", F.greatest("default_age", F.lit(0)).alias("loan_age")
+    ).agg(
         F.count(F.lit(1)).alias("new_defaults")
     )
-    w = Window.partitionBy("first_payment_year").orderBy("default_age").rowsBetween(Window.unboundedPreceding, 0)
-    curve = at_age.select(
-        "first_payment_year",
-        F.col("default_age").alias("loan_age"),
-        "new_defaults",
-        F.sum("new_defaults").over(w).alias("defaulted"),
+    w = Window.partitionBy("first_payment_year").orderBy("loan_age").rowsBetween(Window.unboundedPreceding, 0)
+    curve = ages.join(at_age, ["first_payment_year", "loan_age"], "left").withColumn(
+        "new_defaults", F.coalesce("new_defaults", F.lit(0).cast("long"))
     )
-    return curve.join(F.broadcast(sizes), "first_payment_year").select(
+    return curve.withColumn("defaulted", F.sum("new_defaults").over(w)).select(
         "first_payment_year", "loan_age", "loans", "new_defaults", "defaulted",
         (F.col("defaulted") / F.col("loans").cast("double")).alias("cumulative_default_rate"),
     )
@@ -133,14 +139,15 @@ def loss_severity_by_state(loans: DataFrame, perf: DataFrame) -> DataFrame:
 
     Losses are recorded as negative amounts on termination rows.  Each loan
     contributes its latest row with a recorded loss (a restated month is
-    resolved by the larger amounts; re-sent copies collapse in a partial
+    resolved by the larger loss; re-sent copies collapse in a partial
     aggregate); the per-loan table then joins the one-row-per-loan
     origination table.  severity = total loss / total removed balance.
     """
-    with_loss = perf.filter(F.col("actual_loss").isNotNull() & F.col("zero_balance_removal_upb").isNotNull())
+    amounts = [F.col("actual_loss"), F.col("zero_balance_removal_upb")]
+    with_loss = perf.filter(amounts[0].isNotNull() & amounts[1].isNotNull() & ~F.isnan(amounts[0]) & ~F.isnan(amounts[1]))
     last = with_loss.groupBy(LOAN_KEY).agg(
-        F.max(F.struct(F.col(PERIOD), F.col("actual_loss"), F.col("zero_balance_removal_upb"))).alias("t")
-    ).select(LOAN_KEY, (-F.col("t.actual_loss")).alias("loss"), F.col("t.zero_balance_removal_upb").alias("removed_upb"))
+        F.max(F.struct(F.col(PERIOD), (-F.col("actual_loss")).alias("loss"), F.col("zero_balance_removal_upb"))).alias("t")
+    ).select(LOAN_KEY, F.col("t.loss"), F.col("t.zero_balance_removal_upb").alias("removed_upb"))
     joined = loans.select(LOAN_KEY, "property_state").join(last, LOAN_KEY)
     return joined.groupBy("property_state").agg(
         F.count(F.lit(1)).alias("loans_with_loss"),

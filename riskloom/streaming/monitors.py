@@ -80,12 +80,12 @@ def start_watermarked_delinquency(
         STATUS,
         ZB_CODE,
     ).withWatermark("event_time", delay)
-    counts = ev.groupBy(F.window("event_time", "1 day").alias("w")).agg(
+    counts = ev.groupBy("event_time").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum((F.col(STATUS).isNotNull() & ~F.col(STATUS).isin("0", "XX", "   ")).cast("int")).cast("long").alias("delinquent_rows"),
         F.sum(default_event(STATUS, ZB_CODE)).cast("long").alias("default_rows"),
     ).select(
-        (F.year("w.start") * 100 + F.month("w.start")).cast("int").alias(PERIOD),
+        (F.year("event_time") * 100 + F.month("event_time")).cast("int").alias(PERIOD),
         "rows",
         "delinquent_rows",
         "default_rows",
