@@ -11,12 +11,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions import long_form
 from riskloom.operators.lookup import lookup_columns
 from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, TIME_KEY
 
@@ -44,11 +43,10 @@ class OrdinalEncoding:
     levels: DataFrame
     sizes: dict[str, int]
     suffix: str = "_ord_enc"
-    _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     def transform(self, df: DataFrame) -> DataFrame:
         defaults = {c: F.lit(self.sizes.get(c, 0)).cast("int") for c in self.columns}
-        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults, cache=self._cache)
+        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults)
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))
@@ -88,11 +86,10 @@ class TargetEncoding:
     levels: DataFrame
     prior: float
     suffix: str = "_enc"
-    _cache: dict = field(default_factory=dict, repr=False, compare=False)
 
     def transform(self, df: DataFrame) -> DataFrame:
         defaults = {c: F.lit(self.prior).cast("double") for c in self.columns}
-        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults, cache=self._cache)
+        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults)
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))
@@ -167,51 +164,49 @@ def fit_target(
 
 @dataclass
 class OneHotEncoding:
-    """Indicator features fixed at fit time: '<column><sep><level>' plus '<column><sep>nan'."""
+    """Indicator features fixed at fit time: '<column><sep><level>' plus '<column><sep>nan'.
 
-    levels: dict[str, list[str]]
+    ``levels`` has (column, level), with a null level for the missing indicator.
+    """
+
+    columns: list[str]
+    levels: DataFrame
     sep: str = "__"
-    features: list[tuple[str, str | None]] = field(default_factory=list)
 
-    def __post_init__(self) -> None:
-        if not self.features:
-            self.features = [(c, lv) for c, lvs in self.levels.items() for lv in lvs] + [
-                (c, None) for c in self.levels
-            ]
+    def _features(self) -> dict[str, tuple[str, str | None]]:
+        found = sorted(
+            ((r["column"], r["level"]) for r in self.levels.collect()),
+            key=lambda f: (f[1] is None, self.columns.index(f[0]), f[1] or ""),
+        )
+        return {f"{c}{self.sep}{'nan' if level is None else level}": (c, level) for c, level in found}
 
     def names(self) -> list[str]:
-        return [f"{c}{self.sep}{'nan' if lv is None else lv}" for c, lv in self.features]
-
-    def _exprs(self):
-        for (c, lv), name in zip(self.features, self.names()):
-            v = F.col(c).isNull() if lv is None else F.col(c).eqNullSafe(F.lit(lv))
-            yield name, v.cast("int")
+        """Feature names: by column, then by level, with the missing indicators last."""
+        return list(self._features())
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Wide form: one int column per feature."""
-        return df.select("*", *[v.alias(n) for n, v in self._exprs()])
+        """Wide form: one int column per feature, for columns of few levels."""
+        return df.select("*", *[
+            F.col(c).eqNullSafe(F.lit(level)).cast("int").alias(name) for name, (c, level) in self._features().items()
+        ])
 
     def transform_long(self, df: DataFrame, keep: Sequence[str] = (LOAN_KEY,)) -> DataFrame:
-        """Long form: (keep..., feature, value), one row per input row and feature."""
-        return long_form(df, keep, list(self._exprs()), "int")
+        """Long form: (keep..., feature, value), one row per input row and feature, for any number of levels."""
+        values = _long_levels(df, self.columns, keep).withColumnRenamed("level", "__value")
+        return values.join(self.levels, "column").select(
+            *keep,
+            F.concat("column", F.lit(self.sep), F.coalesce("level", F.lit("nan"))).alias("feature"),
+            F.col("__value").eqNullSafe(F.col("level")).cast("int").alias("value"),
+        )
 
 
-def fit_one_hot(
-    train: DataFrame, columns: Sequence[str], sep: str = "__", max_levels: int = 1000
-) -> OneHotEncoding:
-    """Distinct non-null train levels per column, sorted by text.
+def fit_one_hot(train: DataFrame, columns: Sequence[str], sep: str = "__") -> OneHotEncoding:
+    """Distinct non-null train levels per column, and a missing indicator for each column."""
+    from riskloom.session import materialize
 
-    One-hot is meant for low-cardinality columns; a column with more than
-    ``max_levels`` levels is refused rather than widened without bound.
-    """
-    distinct = _long_levels(train, columns).filter(F.col("level").isNotNull()).distinct()
-    sizes = {r[0]: r[1] for r in distinct.groupBy("column").count().collect()}
-    too_wide = [c for c, n in sizes.items() if n > max_levels]
-    if too_wide:
-        raise ValueError(f"too many levels for one-hot encoding: {too_wide}")
-    rows = distinct.collect()
-    levels = {c: sorted(r["level"] for r in rows if r["column"] == c) for c in columns}
-    return OneHotEncoding(levels, sep)
+    missing = train.sparkSession.createDataFrame([(c, None) for c in columns], "column string, level string")
+    found = _long_levels(train, columns).filter(F.col("level").isNotNull()).distinct()
+    return OneHotEncoding(list(columns), materialize(found.unionByName(missing), "one_hot_levels"), sep)
 
 
 # ---------------------------------------------------------------- persistence

@@ -1,14 +1,9 @@
-"""Lookups of fitted per-level values, planned by the size of the level table.
+"""Lookups of fitted per-level values.
 
-Fitted level tables (one row per category level) are small next to the data
-but not bounded by anything but the data.  The lookup therefore measures the
-table first and picks:
-
-* an inline literal map for up to ``inline_limit`` levels (a pure
-  projection, no join at all);
-* a broadcast hash join up to ``broadcast_limit`` levels;
-* beyond that, a shuffle join, where adaptive skew handling splits the
-  partitions of hot levels on the data side.
+A level table has one row per category level.  It is small next to the data,
+but nothing bounds it except the data, so each lookup is a plain join: Spark
+broadcasts the table when its size in bytes allows, and otherwise shuffles
+both sides and splits the partitions of hot levels.
 """
 
 from __future__ import annotations
@@ -16,75 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-INLINE_LIMIT = 5_000
-BROADCAST_LIMIT = 2_000_000
-
-
-def lookup_column(
-    df: DataFrame,
-    key: str,
-    levels: DataFrame,
-    level_col: str,
-    value_col: str,
-    out: str,
-    default: Column,
-    inline_limit: int = INLINE_LIMIT,
-    broadcast_limit: int = BROADCAST_LIMIT,
-) -> DataFrame:
-    """Add ``out`` = value of ``df[key]`` in ``levels``, or ``default`` when absent or null."""
-    n = levels.count()
-    if n <= inline_limit and inline_limit >= 0:
-        pairs = levels.select(level_col, value_col).collect()
-        if not pairs:
-            return df.withColumn(out, default)
-        kv = []
-        for r in pairs:
-            kv += [F.lit(r[0]), F.lit(r[1])]
-        mapping = F.create_map(*kv)
-        return df.withColumn(out, F.coalesce(F.try_element_at(mapping, F.col(key)), default))
-    right = levels.select(F.col(level_col).alias("__lvl"), F.col(value_col).alias("__val"))
-    if n <= broadcast_limit:
-        right = F.broadcast(right)
-    joined = df.join(right, F.col(key) == F.col("__lvl"), "left")
-    return joined.withColumn(out, F.coalesce(F.col("__val"), default)).drop("__lvl", "__val")
-
 
 def lookup_columns(
-    df: DataFrame,
-    levels: DataFrame,
-    columns: list[str],
-    suffix: str,
-    defaults: dict[str, Column],
-    inline_limit: int = INLINE_LIMIT,
-    broadcast_limit: int = BROADCAST_LIMIT,
-    cache: dict | None = None,
+    df: DataFrame, levels: DataFrame, columns: list[str], suffix: str, defaults: dict[str, Column]
 ) -> DataFrame:
     """Add ``<c><suffix>`` for each column from a long (column, level, code) table.
 
-    Level counts of all columns come from one aggregate and all small level
-    maps from one collect; ``cache`` keeps them for repeated transforms.
+    A value that is null or not in the table gets the column's default.
     """
-    cache = cache if cache is not None else {}
-    if "sizes" not in cache:
-        cache["sizes"] = {r[0]: r[1] for r in levels.groupBy("column").count().collect()}
-        small = [c for c in columns if cache["sizes"].get(c, 0) <= inline_limit]
-        maps: dict[str, list] = {c: [] for c in small}
-        if small:
-            for r in levels.filter(F.col("column").isin(small)).select("column", "level", "code").collect():
-                maps[r[0]].append((r[1], r[2]))
-        cache["maps"] = maps
-    sizes, maps = cache["sizes"], cache["maps"]
-    exprs = {}
     out = df
-    for c in columns:
-        if c in maps:
-            kv = []
-            for level, code in maps[c]:
-                kv += [F.lit(level), F.lit(code)]
-            value = F.coalesce(F.try_element_at(F.create_map(*kv), F.col(c)), defaults[c]) if kv else defaults[c]
-            exprs[c + suffix] = value
-        else:
-            lv = levels.filter(F.col("column") == c)
-            out = lookup_column(out, c, lv, "level", "code", c + suffix, defaults[c],
-                                inline_limit=-1, broadcast_limit=broadcast_limit)
-    return out.select("*", *[v.alias(k) for k, v in exprs.items()])
+    for i, c in enumerate(columns):
+        side = levels.filter(F.col("column") == c).select(F.col("level").alias(f"__level{i}"), F.col("code").alias(f"__code{i}"))
+        out = out.join(side, F.col(c) == F.col(f"__level{i}"), "left")
+    codes = [F.coalesce(f"__code{i}", defaults[c]).alias(c + suffix) for i, c in enumerate(columns)]
+    return out.select(*df.columns, *codes)

@@ -1,28 +1,27 @@
 """Exact global row numbers and running sums without a one-task window.
 
-An unpartitioned window moves every row into one task.  Instead, the sort key
-space is cut into ranges from a small sample, each row is tagged with its
-range, per-range totals are aggregated, and the prefix offsets of those
-totals (one small row per range and group) are broadcast back.  A window
-partitioned by range then finishes the job.  The result is exact however
-rough the ranges are; the sample only affects balance.
+An unpartitioned window moves every row into one task.  Instead, rows are
+range-partitioned along the order and written with the number of their range.
+The totals of the earlier ranges (one small row per range and group) are then
+joined to a window that runs within each range.  The result is exact however
+uneven the ranges are.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import materialize
+
 OrderSpec = Sequence[tuple[str, bool]]  # (column name, ascending)
 
 DEFAULT_ROWS_PER_RANGE = 1_000_000
-MAX_RANGES = 4096
-_OVERSAMPLE = 32
-_MAX_OFFSET_ROWS = 1_000_000
 
 
 def range_tag(keys: list[Column], bounds: list[tuple], types: list[T.DataType]) -> Column:
@@ -48,73 +47,38 @@ def running_sums(
     sums: dict[str, Column],
     group_cols: Sequence[str] = (),
     rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
-    seed: int = 17,
 ) -> DataFrame:
     """Add inclusive running sums of ``sums`` within ``group_cols`` along ``order``.
 
     ``order`` should identify rows uniquely within a group; otherwise tied
-    rows are summed in an arbitrary order.  Descending keys must be numeric.
-    ``group_cols`` must have few distinct values (one offset row is kept per
-    range and group).
+    rows are summed in an arbitrary order.  Nulls come first.
     """
-    spark = df.sparkSession
-    okeys: list[Column] = []
-    for name, asc in order:
-        c = F.col(name)
-        okeys.append(c if asc else -c)
-    tmp = [f"__o{i}" for i in range(len(okeys))]
-    vals = list(sums)
-    base = df.select(
-        "*", *[k.alias(t) for k, t in zip(okeys, tmp)], *[sums[v].alias(f"__v_{v}") for v in vals]
+    keys = [F.col(c).asc_nulls_first() if ascending else F.col(c).desc_nulls_first() for c, ascending in order]
+    ranges = max(1, math.ceil(df.count() / rows_per_range))
+    ranged = materialize(
+        df.select("*", *[v.alias(f"__v_{name}") for name, v in sums.items()])
+        .repartitionByRange(ranges, *keys)
+        .withColumn("__range", F.spark_partition_id()),
+        "key_ranges",
     )
-    n = base.count()
-    ranges = max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range))))
-    if ranges > 1:
-        fraction = min(1.0, _OVERSAMPLE * ranges / n)
-        sample = (
-            base.select(*tmp).sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*[F.col(t).asc_nulls_first() for t in tmp]).collect()
-        )
-        picks = [tuple(sample[(i * len(sample)) // ranges]) for i in range(1, ranges)] if sample else []
-        bounds = sorted(set(picks), key=picks.index)
-        types = [base.schema[t].dataType for t in tmp]
-        tag = range_tag([F.col(t) for t in tmp], bounds, types)
-    else:
-        tag = F.lit(0)
-    tagged = base.withColumn("__range", tag)
-    keys = ["__range", *group_cols]
-    totals = tagged.groupBy(*keys).agg(*[F.sum(f"__v_{v}").alias(v) for v in vals])
-    rows = totals.collect()
-    if len(rows) > _MAX_OFFSET_ROWS:
-        raise ValueError("too many (range, group) combinations for running sums")
-    # Prefix offsets per group over ranges in order.
-    rows.sort(key=lambda r: r["__range"])
-    running: dict[tuple, list] = {}
-    offsets = []
-    for r in rows:
-        g = tuple(r[c] for c in group_cols)
-        acc = running.setdefault(g, [0] * len(vals))
-        offsets.append((r["__range"], *g, *acc))
-        running[g] = [a + (r[v] or 0) for a, v in zip(acc, vals)]
-    off_schema = T.StructType(
-        [T.StructField("__range", T.IntegerType())]
-        + [T.StructField(c, tagged.schema[c].dataType) for c in group_cols]
-        + [T.StructField(f"__off_{v}", tagged.schema[f"__v_{v}"].dataType) for v in vals]
+    groups = [f"__g{i}" for i in range(len(group_cols))]
+    totals = ranged.groupBy(F.col("__range").alias("__r"), *[F.col(c).alias(g) for c, g in zip(group_cols, groups)]).agg(
+        *[F.sum(f"__v_{name}").alias(f"__total_{name}") for name in sums]
     )
-    off_df = spark.createDataFrame(offsets, off_schema)
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(*[F.col(t).asc_nulls_first() for t in tmp])
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*groups).orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = materialize(
+        totals.select("__r", *groups, *[F.sum(f"__total_{name}").over(earlier).alias(f"__off_{name}") for name in sums]),
+        "range_offsets",
     )
-    out = tagged.withColumn("__range", F.col("__range").cast("int")).join(
-        F.broadcast(off_df), on=keys, how="left"
+    same_group = [F.col(c).eqNullSafe(F.col(g)) for c, g in zip(group_cols, groups)]
+    joined = ranged.join(offsets, reduce(lambda a, b: a & b, same_group, F.col("__range") == F.col("__r")), "left")
+    within = (
+        Window.partitionBy("__range", *group_cols).orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    out = out.select(
+    return joined.select(
         *df.columns,
-        *[(F.sum(f"__v_{v}").over(w) + F.coalesce(F.col(f"__off_{v}"), F.lit(0))).alias(v) for v in vals],
+        *[(F.sum(f"__v_{name}").over(within) + F.coalesce(f"__off_{name}", F.lit(0))).alias(name) for name in sums],
     )
-    return out
 
 
 def number_rows(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,22 +134,10 @@ def histogram(
     schema = "bin int, lower double, upper double, count bigint"
     if not n:
         return spark.createDataFrame([], schema)
-    if hi == lo:
-        lo, hi, bins = lo - 0.5, hi + 0.5, 1
-    else:
-        q25, _, q75 = exact_quantiles(v, ["v"])["v"]
-        sturges = (hi - lo) / (math.log2(n) + 1.0)
-        fd = 2.0 * (q75 - q25) / n ** (1.0 / 3.0)
-        width = min(sturges, fd) if fd > 0 else sturges
-        bins = max(1, math.ceil((hi - lo) / width))
+    q25, _, q75 = exact_quantiles(v, ["v"])["v"]
+    lo, hi, bins = _automatic_bins(n, lo, hi, q75 - q25)
     step = (hi - lo) / bins
-    raw = F.floor((F.col("v") - F.lit(lo)) / F.lit(step)).cast("int")
-    idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    lower_of = lambda i: F.lit(lo) + i.cast("double") * F.lit(step)
-    # Correct floating error at the edges so each value lands in [lower, upper).
-    idx = F.when((F.col("v") < lower_of(idx)) & (idx > 0), idx - 1).otherwise(idx)
-    idx = F.when((F.col("v") >= lower_of(idx + 1)) & (idx < bins - 1), idx + 1).otherwise(idx)
-    counts = v.groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    counts = v.groupBy(_bin_of(F.col("v"), lo, step, bins).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return grid.join(counts, "bin", "left").select(
         "bin",
@@ -159,6 +147,55 @@ def histogram(
     )
 
 
+def _automatic_bins(n: int, lo: float, hi: float, iqr: float) -> tuple[float, float, int]:
+    """(lowest edge, highest edge, number of bins) of an automatic histogram."""
+    if hi == lo:
+        return lo - 0.5, hi + 0.5, 1
+    sturges = (hi - lo) / (math.log2(n) + 1.0)
+    fd = 2.0 * iqr / n ** (1.0 / 3.0)
+    width = min(sturges, fd) if fd > 0 else sturges
+    return lo, hi, max(1, math.ceil((hi - lo) / width))
+
+
+def _bin_of(v: Column, lo: float, step: float, bins: int) -> Column:
+    """Number of the bin [lower, upper) that holds ``v``, corrected for floating error at the edges."""
+    idx = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(step)).cast("int"), F.lit(0)), F.lit(bins - 1))
+    lower_of = lambda i: F.lit(lo) + i.cast("double") * F.lit(step)
+    idx = F.when((v < lower_of(idx)) & (idx > 0), idx - 1).otherwise(idx)
+    return F.when((v >= lower_of(idx + 1)) & (idx < bins - 1), idx + 1).otherwise(idx)
+
+
+def histograms(df: DataFrame, summary: DataFrame) -> DataFrame:
+    """Automatic histograms of all columns of a ``describe`` summary, counted in one scan.
+
+    Returns (column_name, bin, lower, upper, count) for bins that hold a value.
+    """
+    edges = {
+        r["column_name"]: _automatic_bins(r["count"], r["min"], r["max"], r["p75"] - r["p25"])
+        for r in summary.collect() if r["count"]
+    }
+    view = finite_view(df, list(edges))
+    tagged = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(F.col(c).isNotNull(), _bin_of(F.col(c), lo, (hi - lo) / bins, bins)).alias("bin"),
+        )
+        for c, (lo, hi, bins) in edges.items()
+    ]
+    empty = F.array().cast("array<struct<column_name:string,bin:int>>")
+    counts = view.select(F.inline(F.array(*tagged) if tagged else empty)).filter(F.col("bin").isNotNull())
+    counts = counts.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
+    grid = df.sparkSession.createDataFrame(
+        [(c, lo, hi, bins) for c, (lo, hi, bins) in edges.items()], "column_name string, lo double, hi double, bins int"
+    )
+    step = (F.col("hi") - F.col("lo")) / F.col("bins")
+    return counts.join(grid, "column_name").select(
+        "column_name", "bin", (F.col("lo") + F.col("bin") * step).alias("lower"),
+        F.when(F.col("bin") == F.col("bins") - 1, F.col("hi")).otherwise(F.col("lo") + (F.col("bin") + 1) * step).alias("upper"),
+        "count",
+    )
+
+
 def _histogram_given(v: DataFrame, edges: list[float]) -> DataFrame:
     """Counts per given bin [e_i, e_{i+1}), the last bin closed; values outside are not counted."""
     from riskloom.operators.ordering import range_tag

@@ -1,9 +1,7 @@
 """Column statistics that stay distributed: pairwise Pearson, exact quantiles.
 
-* Pearson on pairwise-complete rows uses the ``regr_*`` aggregates, which
-  skip rows where either side is null and never divide by zero under ANSI
-  mode; all pairs share one scan.  When no column has a missing value, the
-  same numbers come from centred cross-products, which are far cheaper.
+* Pearson on pairwise-complete rows comes from moment matrices: one scan and
+  one small matrix product per batch serve all pairs at once.
 * Exact quantiles count each distinct value once (a partial aggregate that
   collapses repeats), then walk cumulative counts with the range-partitioned
   running sums of :mod:`riskloom.operators.ordering`.  No task ever holds a
@@ -28,61 +26,15 @@ def finite_view(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*[finite_or_null(F.col(c).cast("double")).alias(c) for c in columns])
 
 
+# Below this share of the raw sum of squares, what is left of it is rounding noise.
+_REL_TOL = 1e-12
+
+
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
     """(column_1, column_2, pairs, corr) for every pair in column order.
 
     ``corr`` is None when fewer than two complete pairs exist or either side
     is constant over them.  Non-finite values count as missing.
-    """
-    cols = list(columns)
-    if len(cols) < 2:
-        return []
-    view = finite_view(df, cols)
-    idx = {c: i for i, c in enumerate(cols)}
-    first = view.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count(c).alias(f"c{idx[c]}") for c in cols],
-        *[F.avg(c).alias(f"m{idx[c]}") for c in cols],
-    ).first()
-    n = first["n"]
-    complete = all(first[f"c{i}"] == n for i in range(len(cols)))
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i + 1, len(cols))]
-    out = []
-    if len(pairs) >= WIDE_PAIRS:
-        return _pearson_by_moment_matrices(view, cols, [first[f"m{i}"] or 0.0 for i in range(len(cols))])
-    if complete:
-        means = [first[f"m{i}"] or 0.0 for i in range(len(cols))]
-        centred = [F.col(c) - F.lit(means[idx[c]]) for c in cols]
-        aggs = [F.sum(centred[i] * centred[i]).alias(f"v{i}") for i in range(len(cols))]
-        aggs += [F.sum(centred[i] * centred[j]).alias(f"x{i}_{j}") for i, j in pairs]
-        row = view.agg(*aggs).first()
-        for i, j in pairs:
-            vi, vj, xij = row[f"v{i}"], row[f"v{j}"], row[f"x{i}_{j}"]
-            out.append((cols[i], cols[j], n, pearson_from_moments(n, vi, vj, xij)))
-        return out
-    aggs = []
-    for i, j in pairs:
-        y, x = F.col(cols[j]), F.col(cols[i])
-        aggs += [
-            F.regr_count(y, x).alias(f"n{i}_{j}"),
-            F.regr_sxx(y, x).alias(f"sxx{i}_{j}"),
-            F.regr_syy(y, x).alias(f"syy{i}_{j}"),
-            F.regr_sxy(y, x).alias(f"sxy{i}_{j}"),
-        ]
-    row = view.agg(*aggs).first()
-    for i, j in pairs:
-        k = f"{i}_{j}"
-        cnt = row[f"n{k}"] or 0
-        out.append((cols[i], cols[j], cnt, pearson_from_moments(cnt, row[f"sxx{k}"], row[f"syy{k}"], row[f"sxy{k}"])))
-    return out
-
-
-WIDE_PAIRS = 100
-_REL_TOL = 1e-12
-
-
-def _pearson_by_moment_matrices(view: DataFrame, cols: list[str], shifts: list[float]) -> list:
-    """Pairwise-complete Pearson for many pairs from per-partition moment matrices.
 
     With X the shifted values (missing set to 0) and M the presence mask of
     one Arrow batch, the pairwise-complete counts and sums are matrix
@@ -90,16 +42,22 @@ def _pearson_by_moment_matrices(view: DataFrame, cols: list[str], shifts: list[f
     p x p partial sums; a grouped sum adds them up.  Shifting by the column
     means keeps the sums of squares well conditioned.
     """
-    import numpy as np
-    import pandas as pd
-
+    cols = list(columns)
+    if len(cols) < 2:
+        return []
     p = len(cols)
-    shift = np.array(shifts, dtype="float64")
+    view = finite_view(df, cols).toDF(*[f"x{i}" for i in range(p)])
+    means = view.agg(*[F.avg(c) for c in view.columns]).first()
+    shifts = [m or 0.0 for m in means]
 
     def moments(batches):
+        import numpy as np
+        import pandas as pd
+
+        shift = np.array(shifts, dtype="float64")
         acc = None
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64", na_value=np.nan)
+            x = pdf.to_numpy(dtype="float64", na_value=np.nan)
             m = (~np.isnan(x)).astype("float64")
             x0 = np.where(m > 0, x - shift, 0.0)
             part = (m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0)

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.ingest import DeliveryLedger, merge_performance, upsert_origination
+from riskloom.operators.ingest import DeliveryLedger, loan_ledger, monthly_ledger
 from riskloom.operators.labels import label_loans
 from riskloom.plans.dataset import build_labels
 from riskloom.schemas import LABEL, LABEL_INPUT_COLUMNS, LOAN_KEY, PROGRESS_LABEL
@@ -101,26 +101,26 @@ def convert_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return convert_lines_to_parquet(spark, origination_lines(spark, data_dir), performance_lines(spark, data_dir), out)
 
 
-def _ingest(spark: SparkSession, root: str, base: DataFrame, lines: DataFrame, layout: Layout, merge) -> DataFrame:
+def _ingest(ledger: DeliveryLedger, lines: DataFrame, layout: Layout) -> DataFrame:
     ann = materialize(annotate(lines, layout), f"annotated_{layout.name}")
-    quarantined = os.path.join(root, "_quarantine")
+    quarantined = os.path.join(ledger.root, "_quarantine")
     rejected = rejected_lines(ann, layout, f"{layout.name}_lines")
-    before = read_if_written(spark, quarantined)
+    before = read_if_written(ledger.spark, quarantined)
     if before is not None:
         rejected = rejected.join(before.select("file_name", "line_number"), ["file_name", "line_number"], "left_anti").select(before.columns)
     rejected.write.mode("append").parquet(quarantined)
     delivered = valid_rows(ann, layout, keep_delivery=True)
-    return DeliveryLedger(spark, root, base).apply(delivered, merge)
+    return ledger.apply(delivered)
 
 
 def ingest_origination(spark: SparkSession, root: str, base: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply pending origination files under ``root``: new loans inserted, re-delivered loans replaced."""
-    return _ingest(spark, root, base, lines, ORIGINATION_LAYOUT, upsert_origination)
+    return _ingest(loan_ledger(spark, root, base), lines, ORIGINATION_LAYOUT)
 
 
 def ingest_performance(spark: SparkSession, root: str, base: DataFrame, lines: DataFrame) -> DataFrame:
     """Apply pending monthly files under ``root``: restated (loan, month) pairs replaced."""
-    return _ingest(spark, root, base, lines, PERFORMANCE_LAYOUT, merge_performance)
+    return _ingest(monthly_ledger(spark, root, base), lines, PERFORMANCE_LAYOUT)
 
 
 def ingest_origination_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -143,10 +143,8 @@ def refresh_labels(
     """
     touched = touched_keys.select(LOAN_KEY).distinct()
     touched = materialize(touched, "touched_loans")
-    n = touched.count()
-    right = F.broadcast(touched) if n <= 5_000_000 else touched
-    fresh = label_loans(merged_perf.select(*LABEL_INPUT_COLUMNS).join(right, LOAN_KEY, "left_semi"))
-    kept = stored_labels.join(right, LOAN_KEY, "left_anti")
+    fresh = label_loans(merged_perf.select(*LABEL_INPUT_COLUMNS).join(touched, LOAN_KEY, "left_semi"))
+    kept = stored_labels.join(touched, LOAN_KEY, "left_anti")
     cols = [LOAN_KEY, LABEL, PROGRESS_LABEL, "healthy_rows"]
     return materialize(kept.select(*cols).unionByName(fresh.select(*cols)), "labels_refreshed", path)
 

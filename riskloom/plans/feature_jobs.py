@@ -27,6 +27,7 @@ from riskloom.schemas import (
     ONE_HOT_FEATURES,
     TIME_KEY,
 )
+from riskloom.session import scratch_path
 from riskloom.sources.tables import origination, performance
 
 # Order of the categorical missing indicators in the imputation report.
@@ -141,9 +142,11 @@ def merge_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(LOAN_KEY, FLAG, LABEL, "credit_score", *[c for c in derived.columns if c != LOAN_KEY])
 
 
-def prepare_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Model features of every loan; the fitted preparation is saved under ``path`` for later loans."""
     ds = model_dataset(spark, data_dir)
     prep = fit_preparation(ds)
+    prep.save(spark, path or scratch_path(spark, "preparation"))
     return prep.transform_long(ds, keep=[LOAN_KEY, FLAG])
 
 

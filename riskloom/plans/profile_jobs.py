@@ -6,13 +6,15 @@ serve as test oracles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.operators import profiling
 from riskloom.operators.cleaning import numeric_sentinels
-from riskloom.schemas import NUMERIC_SENTINELS, PERFORMANCE_FIELDS, PERIOD, TIME_KEY
+from riskloom.schemas import LOAN_KEY, NUMERIC_SENTINELS, PERFORMANCE_FIELDS, PERIOD, TIME_KEY
 from riskloom.sources.tables import origination, performance
 
 CREDIT_SCORE = "credit_score"
@@ -69,66 +71,58 @@ def approx_distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_levels(origination(spark, data_dir))
 
 
-REPORT_SCHEMA = "section string, item string, metric string, value double"
+SUMMARY_METRICS = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
+
 
+def _section(df: DataFrame, section: str, item: str | Column, metrics: list[str]) -> DataFrame:
+    """(section, item, metric, value, text): one row per row of ``df`` and metric."""
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.expr(f"try_cast(`{m}` AS double)").alias("value"), F.col(m).cast("string").alias("text"))
+        for m in metrics
+    ])
+    name = F.col(item) if isinstance(item, str) else item
+    return df.select(F.lit(section).alias("section"), name.cast("string").alias("item"), F.inline(pairs))
 
-def _long(df: DataFrame, section: str, item_col: str, metrics: list[str]) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-    return df.select(F.lit(section).alias("section"), F.col(item_col).cast("string").alias("item"), F.inline(pairs))
+
+def _common_sections(table: DataFrame, cleaned: DataFrame) -> list[DataFrame]:
+    """Preview, row count, summary, null ratios and distributions of every numeric column."""
+    summary = profiling.describe(cleaned)
+    return [
+        _section(profiling.preview(table), "preview", LOAN_KEY, [c for c in table.columns if c != LOAN_KEY]),
+        _section(table.agg(F.count(F.lit(1)).alias("rows")), "shape", F.lit("table"), ["rows"]),
+        _section(summary, "summary", "column_name", SUMMARY_METRICS),
+        _section(profiling.null_profile(table), "nulls", "column_name", ["missing", "null_ratio"]),
+        _section(
+            profiling.histograms(cleaned, summary), "histogram", F.concat_ws("|", "column_name", "bin"), ["lower", "upper", "count"]
+        ),
+    ]
 
 
 def profile_performance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preset report of the monthly table in one long table.
 
-    Sections: row count, summary of numeric columns, null ratios, histograms
-    of current balance and loan age, rows per reporting year, missingness
-    tests and correlations.  The table is read once into a written copy so
-    each section scans Parquet rather than re-planning the source.
+    Sections: preview, row count, summary, null ratios and histograms of all
+    numeric columns, rows per reporting year, missingness tests and
+    correlations.
     """
-    from riskloom.session import materialize
-
-    perf = materialize(performance(spark, data_dir), "profile_performance")
-    parts = [
-        perf.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("shape").alias("section"), F.lit("table").alias("item"), F.lit("rows").alias("metric"),
-            F.col("rows").cast("double").alias("value")),
-        _long(profiling.describe(perf), "summary", "column_name", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        _long(profiling.null_profile(perf), "nulls", "column_name", ["missing", "null_ratio"]),
-        _long(profiling.period_rollup(perf, PERIOD, "year", "rows"), "rows_per_year", "year", ["rows"]),
-        _long(profiling.missingness_dependence(perf).select(
-            F.concat_ws("|", "column_1", "column_2").alias("pair"), "statistic",
-            F.col("dependent").cast("double").alias("dependent")), "missingness", "pair", ["statistic", "dependent"]),
-        _long(profiling.correlation_matrix(perf).select(
-            F.concat_ws("|", "column_1", "column_2").alias("pair"), "pairs", "corr"), "correlation", "pair", ["pairs", "corr"]),
+    perf = performance(spark, data_dir)
+    pair = F.concat_ws("|", "column_1", "column_2")
+    parts = _common_sections(perf, perf) + [
+        _section(profiling.period_rollup(perf, PERIOD, "year", "rows"), "rows_per_year", "year", ["rows"]),
+        _section(
+            profiling.missingness_dependence(perf).withColumn("dependent", F.col("dependent").cast("int")),
+            "missingness", pair, ["statistic", "dependent"],
+        ),
+        _section(profiling.correlation_matrix(perf), "correlation", pair, ["pairs", "corr"]),
     ]
-    for col in ["current_actual_upb", "loan_age"]:
-        h = profiling.histogram(perf, col).select(F.concat_ws("|", F.lit(col), "bin").alias("b"), "lower", "upper", "count")
-        parts.append(_long(h, "histogram", "b", ["lower", "upper", "count"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def profile_origination_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preset report of the origination table: rows, summary, null ratios and
-    histograms of numeric columns with not-available codes excluded."""
+    """Preset report of the origination table: preview, row count, summary, null
+    ratios and histograms of all numeric columns, with not-available codes excluded."""
     loans = origination(spark, data_dir)
-    cleaned = numeric_sentinels(loans)
-    parts = [
-        loans.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit("shape").alias("section"), F.lit("table").alias("item"), F.lit("rows").alias("metric"),
-            F.col("rows").cast("double").alias("value")),
-        _long(profiling.describe(cleaned), "summary", "column_name", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
-        _long(profiling.null_profile(loans), "nulls", "column_name", ["missing", "null_ratio"]),
-    ]
-    for col in ["credit_score", "dti_ratio", "original_ltv", "original_unpaid_principal_balance"]:
-        h = profiling.histogram(cleaned, col).select(F.concat_ws("|", F.lit(col), "bin").alias("b"), "lower", "upper", "count")
-        parts.append(_long(h, "histogram", "b", ["lower", "upper", "count"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, _common_sections(loans, numeric_sentinels(loans)))
 
 
 # ---------------------------------------------------------------- reference SQL

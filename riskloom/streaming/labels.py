@@ -1,115 +1,47 @@
 """Default labels maintained while monthly rows stream in.
 
-Per loan, the state is the loan's current observation window: its first
-``horizon`` rows in reporting order (at most ``horizon`` rows).  Rows only
-ever get added, so a row outside the current window can never enter a later
-one; merging each batch's rows into the stored window and keeping the first
-``horizon`` therefore gives exactly the batch labels, whatever the arrival
-order.  Spark keeps the state in the checkpoint's state store, and the labels
-of every loan a batch touched are written under the batch id.
+A loan's label depends only on its first ``horizon`` rows in reporting order,
+and a row that is not among the first of its own batch can never be among the
+first of all rows.  Each batch therefore stores at most ``horizon`` rows per
+loan, and the labels of the loans it touches are computed from the stored rows
+by the same operator as in batch jobs, whatever the arrival order.  Rows and
+labels are written under the batch id, so a replayed batch replaces its own.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from riskloom.operators.labels import DEFAULT_HORIZON, WINDOW_ORDER
-from riskloom.schemas import (
-    DEFAULT_ZERO_BALANCE_CODES,
-    HEALTHY_STATUSES,
-    LABEL,
-    LABEL_INPUT_COLUMNS,
-    LOAN_KEY,
-    PROGRESS_LABEL,
-)
-from riskloom.streaming.sinks import latest_per_key, read_log, write_batch
-
-LABEL_SCHEMA = f"{LOAN_KEY} string, `{LABEL}` int, {PROGRESS_LABEL} double, healthy_rows long"
-STATE_SCHEMA = "rows string"
-
-
-def make_updater(horizon: int = DEFAULT_HORIZON):
-    """Per-loan state update.
-
-    Everything the workers run is defined inside this closure, so it ships
-    to Python workers by value and needs no import of this package there.
-    """
-    order = list(WINDOW_ORDER)
-    healthy_statuses = set(HEALTHY_STATUSES)
-    default_codes = set(DEFAULT_ZERO_BALANCE_CODES)
-    key_col, label_col, progress_col = LOAN_KEY, LABEL, PROGRESS_LABEL
-
-    def order_key(row: tuple) -> tuple:
-        # Ascending with nulls first on every window column.
-        return tuple((v is not None, v) for v in row)
-
-    def clean(v):
-        if v is None or (isinstance(v, float) and v != v):
-            return None
-        if isinstance(v, str):
-            return v
-        return int(v)
-
-    def labels_of(rows: list) -> tuple:
-        default, best, healthy = 0, None, 0
-        for _period, age, remaining, status, code in rows:
-            if status is None or status not in healthy_statuses or code in default_codes:
-                default = 1
-                continue
-            healthy += 1
-            if age is not None and remaining is not None and age + remaining != 0:
-                p = age / (age + remaining)
-                best = p if best is None or p > best else best
-        return default, best, healthy
-
-    def update(key: tuple, batches, state):
-        import json
-
-        import pandas as pd
-
-        rows = [tuple(r) for r in json.loads(state.get[0])] if state.exists else []
-        for pdf in batches:
-            sub = pdf[order].astype(object).where(pdf[order].notna(), None)
-            rows.extend(tuple(clean(v) for v in r) for r in sub.itertuples(index=False, name=None))
-        rows.sort(key=order_key)
-        rows = rows[:horizon]
-        state.update((json.dumps(rows),))
-        d, p, h = labels_of(rows)
-        yield pd.DataFrame([{key_col: key[0], label_col: d, progress_col: p, "healthy_rows": h}])
 
-    return update
+from riskloom.operators.labels import DEFAULT_HORIZON, label_loans, observation_window
+from riskloom.schemas import LABEL_INPUT_COLUMNS, LOAN_KEY
+from riskloom.streaming.sinks import batch_path, latest_per_key, read_log, write_batch
 
 
 def start_label_stream(
     spark: SparkSession,
     source: DataFrame,
-    labels_root: str,
+    root: str,
     checkpoint: str,
     horizon: int = DEFAULT_HORIZON,
     trigger: dict | None = None,
 ):
     """Start the query; ``source`` is a streaming DataFrame with the label input columns."""
-    updates = (
-        source.select(*LABEL_INPUT_COLUMNS)
-        .groupBy(LOAN_KEY)
-        .applyInPandasWithState(
-            make_updater(horizon), LABEL_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-        )
-    )
+    windows, labels = os.path.join(root, "windows"), os.path.join(root, "labels")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), labels_root, batch_id)
+        write_batch(observation_window(batch, horizon).drop("row_in_loan"), windows, batch_id)
+        touched = spark.read.parquet(batch_path(windows, batch_id)).select(LOAN_KEY).distinct()
+        stored = read_log(spark, windows).filter(F.col("batch_id") <= batch_id)
+        write_batch(label_loans(stored.join(touched, LOAN_KEY, "left_semi"), horizon), labels, batch_id)
 
-    writer = updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = source.select(*LABEL_INPUT_COLUMNS).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_labels(spark: SparkSession, labels_root: str) -> DataFrame | None:
-    """Latest labels per loan from the batch log."""
-    log = read_log(spark, labels_root)
-    if log is None:
-        return None
-    return latest_per_key(log, [LOAN_KEY], ["batch_id"])
+def current_labels(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest labels per loan; None before the first batch."""
+    log = read_log(spark, os.path.join(root, "labels"))
+    return None if log is None else latest_per_key(log, [LOAN_KEY], ["batch_id"])

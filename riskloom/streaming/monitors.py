@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import default_event, month_start
 from riskloom.schemas import LOAN_KEY, PERIOD, STATUS, ZB_CODE
-from riskloom.streaming.sinks import latest_snapshot, write_batch
+from riskloom.streaming.sinks import latest_per_key, latest_snapshot, read_log, write_batch
 
 
 def _start(frame: DataFrame, mode: str, root: str, checkpoint: str, trigger: dict | None):
@@ -71,9 +71,10 @@ def start_watermarked_delinquency(
 ):
     """Monthly delinquency counts in event time with a watermark.
 
-    A row's event time is the first day of its reporting month.  Months are
-    emitted once the watermark passes them (append mode); rows arriving more
-    than ``delay`` behind the latest month seen are dropped.
+    A row's event time is the first day of its reporting month.  Each batch
+    writes the new counts of the months it touched, so the latest months can
+    be read at any time; rows arriving more than ``delay`` behind the latest
+    month seen are dropped, and the state of such months is released.
     """
     ev = source.select(
         F.to_timestamp(month_start(PERIOD)).alias("event_time"),
@@ -90,4 +91,12 @@ def start_watermarked_delinquency(
         "delinquent_rows",
         "default_rows",
     )
-    return _start(counts, "append", root, checkpoint, trigger)
+    return _start(counts, "update", root, checkpoint, trigger)
+
+
+def delinquency_by_month(spark: SparkSession, root: str) -> DataFrame | None:
+    """Latest counts of every month seen; None before the first batch."""
+    log = read_log(spark, root)
+    if log is None:
+        return None
+    return latest_per_key(log, [PERIOD], ["batch_id"]).select(PERIOD, "rows", "delinquent_rows", "default_rows")

@@ -151,6 +151,29 @@ def test_ingest_performance_replaces_restated_pairs(spark, mid_dir, tmp_path):
     assert dup.count() == 0
 
 
+def test_delivery_rewrites_only_touched_months(spark, tmp_path):
+    from riskloom.operators.ingest import monthly_ledger
+
+    fields = "loan_sequence_number string, monthly_reporting_period int, loan_age int"
+    base = spark.createDataFrame([("a", 202001, 1), ("a", 202002, 2), ("b", 202002, 1), ("b", None, 9), ("b", None, 9)], fields)
+
+    def delivered(name, rows):
+        return spark.createDataFrame(rows, fields).selectExpr(
+            "*", f"'{name}' AS file_name", "TIMESTAMP_NTZ'2020-03-01 00:00:00' AS delivered_at", "loan_age AS line_number")
+
+    ledger = monthly_ledger(spark, str(tmp_path), base)
+    ledger.apply(delivered("first", [("a", 202001, 5)]))
+    before = ledger.folders()
+    table = ledger.apply(delivered("second", [("b", 202002, 7), ("b", 202002, 8), ("c", 202003, 1)]))
+    after = ledger.folders()
+    assert {m for m in after if before.get(m) != after[m]} == {202002, 202003}
+    want = [("a", 202001, 5), ("a", 202002, 2), ("b", 202002, 8), ("b", None, 9), ("b", None, 9), ("c", 202003, 1)]
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, want))
+    # A run that stopped before its commit leaves a version that no reader sees.
+    spark.createDataFrame([(202001,)], "table_bucket int").write.parquet(str(tmp_path / "_buckets" / "version=3"))
+    assert ledger.folders() == after
+
+
 def test_incremental_labels_equal_full_recompute(spark, mid_dir):
     incremental = J.refresh_labels_incremental(spark, mid_dir)
     merged = J.ingest_performance_delivery(spark, mid_dir)

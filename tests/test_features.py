@@ -132,15 +132,34 @@ def test_prepare_features_never_uses_labels(spark, mid_dir):
     assert math.isfinite(out.agg(F.sum("value")).first()[0])
 
 
-def test_lookup_join_path_matches_inline_maps(spark):
+def test_lookup_of_known_unseen_and_null_levels(spark):
     from riskloom.operators.lookup import lookup_columns
 
     levels = spark.createDataFrame([("c", "a", 0), ("c", "b", 1)], "column string, level string, code int")
     df = spark.createDataFrame([("a",), ("b",), ("z",), (None,)], "c string")
-    defaults = {"c": F.lit(2)}
-    inline = lookup_columns(df, levels, ["c"], "_x", defaults).collect()
-    joined = lookup_columns(df, levels, ["c"], "_x", defaults, inline_limit=0).collect()
-    broadcast_off = lookup_columns(df, levels, ["c"], "_x", defaults, inline_limit=0, broadcast_limit=0).collect()
     want = {"a": 0, "b": 1, "z": 2, None: 2}
-    for rows in (inline, joined, broadcast_off):
-        assert {r["c"]: r["c_x"] for r in rows} == want
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in (threshold, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            rows = lookup_columns(df, levels, ["c"], "_x", {"c": F.lit(2)}).collect()
+            assert len(rows) == 4 and {r["c"]: r["c_x"] for r in rows} == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_one_hot_of_many_levels(spark):
+    df = spark.range(1001).select(F.col("id").cast("string").alias("loan_sequence_number"), F.concat(F.lit("v"), "id").alias("c"))
+    out = fit_one_hot(df, ["c"]).transform_long(df)
+    got = out.agg(F.count("*"), F.sum("value"), F.count_distinct("feature")).first()
+    assert tuple(got) == (1001 * 1002, 1001, 1002)
+
+
+def test_saved_preparation_gives_the_same_features(spark, mid_dir, tmp_path):
+    from riskloom.plans.features import Preparation
+    from riskloom.plans.split_jobs import model_dataset
+
+    first = J.prepare_features(spark, mid_dir, str(tmp_path / "prep"))
+    saved = Preparation.load(spark, str(tmp_path / "prep"))
+    again = saved.transform_long(model_dataset(spark, mid_dir))
+    assert first.count() > 0 and first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()

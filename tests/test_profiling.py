@@ -135,3 +135,39 @@ def test_histogram_given_edges(spark):
     df = spark.createDataFrame([(v,) for v in [1.0, 2.0, 2.5, 3.0, 9999.0, None]], "x double")
     got = [tuple(r) for r in profiling.histogram(df, "x", edges=[1, 2, 3], exclude=[9999]).orderBy("bin").collect()]
     assert got == [(0, 1.0, 2.0, 1), (1, 2.0, 3.0, 3)]
+
+
+def test_preset_report_sections(spark, small_dir):
+    loans = spark.read.parquet(f"{small_dir}/loan_origination.parquet")
+    rows = J.profile_origination_table(spark, small_dir).collect()
+    n = loans.count()
+    assert [r["value"] for r in rows if r["section"] == "shape"] == [n]
+    assert sum(r["section"] == "preview" for r in rows) == 5 * (len(loans.columns) - 1)
+    counts = {r["item"]: r["value"] for r in rows if r["section"] == "summary" and r["metric"] == "count"}
+    assert set(counts) == set(profiling.numeric_columns(loans))
+    for column, count in counts.items():
+        bins = [r["value"] for r in rows if r["section"] == "histogram" and r["metric"] == "count" and r["item"].startswith(column + "|")]
+        assert sum(bins) == count
+
+
+def test_histograms_equal_single_histogram(spark):
+    df = spark.createDataFrame([(float(i * i % 37), 5) for i in range(200)] + [(float("nan"), None)], "a double, b int")
+    many = profiling.histograms(df, profiling.describe(df)).collect()
+    for column in ("a", "b"):
+        want = {tuple(r) for r in profiling.histogram(df, column).filter("count > 0").collect()}
+        assert {tuple(r)[1:] for r in many if r["column_name"] == column} == want
+
+
+def test_correlation_does_not_depend_on_other_columns(spark):
+    from riskloom.operators.statistics import pairwise_pearson
+
+    df = spark.range(50).select(
+        (F.col("id") % 7).cast("double").alias("x"),
+        F.when(F.col("id") % 5 > 0, F.col("id") % 11).cast("double").alias("y"),
+        F.lit(0.1).alias("k"),
+        *[(F.col("id") * i % 13).cast("double").alias(f"z{i}") for i in range(15)],
+    )
+    wide = {r[:2]: r[2:] for r in pairwise_pearson(df, df.columns)}
+    for x, y, pairs, corr in pairwise_pearson(df, ["x", "y", "k"]):
+        assert wide[(x, y)] == (pairs, pytest.approx(corr) if corr is not None else None)
+    assert wide[("x", "k")] == (50, None)
