@@ -4,7 +4,8 @@ Simple counts reject texts that are very short or mostly repetition.  The rest
 is held against reference histograms of each language: the shares of character
 classes, and the shares of common words.  A document far from all languages in
 either (Jensen-Shannon distance) is rejected, unless it is too short for its
-histogram to mean much.
+histogram to mean much.  Languages differ in how many common words they hold, so
+each has its own limit: a share of the distance of a text without any.
 
 References are measured over all documents of a language.  All work is done by
 DataFrame expressions.
@@ -12,6 +13,9 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,12 +139,23 @@ def language_references(measured: DataFrame) -> dict[str, tuple[list[float], lis
     return dict(sorted(found.items()))
 
 
+def _lacks_common_words(distance: Column, n_words: Column, shares: list[float], max_share: float, min_expected: float) -> Column:
+    """Whether a text is too far from one language, given that language's shares of common words."""
+    rest = shares[-1]
+    expected = n_words * (1 - rest)
+    # Distance of a text without a common word.
+    empty = math.sqrt((1 - rest + math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest else 0)) / 2)
+    # Few expected words scatter by chance, which takes a short text further away.
+    limit = F.least(F.lit(0.98), max_share + 0.75 / F.sqrt(expected))
+    return (expected >= min_expected) & (distance > empty * limit)
+
+
 def judge_quality(
     docs: DataFrame,
     max_class_distance: float = 0.3,
-    max_word_distance: float = 0.19,
+    max_word_distance: float = 0.65,
     min_words: int = 50,
-    min_words_for_common: int = 200,
+    min_common_words: float = 5,
 ) -> DataFrame:
     """Counts and verdict of every document.
 
@@ -151,7 +166,10 @@ def judge_quality(
     ``base_failed`` marks texts of fewer than 10 words, or with more than a
     fifth of their words in repeated five-word windows.  Others are kept unless
     they are too far from every language: in characters from ``min_words`` on,
-    in common words from ``min_words_for_common`` on.  Without a labelled
+    in common words where a text of that length should hold ``min_common_words``
+    of them.  ``max_word_distance`` is a share of the distance that a text
+    without common words has from the language; short texts get more, up to
+    0.98.  Without a labelled
     document of a known language there is no distance (null), and none is
     rejected for it.  Null texts count as empty; every row gives one row,
     other columns are ignored.
@@ -159,12 +177,11 @@ def judge_quality(
     measured = materialize(measure_texts(docs), "quality-counts")
     references = language_references(measured)
 
-    def nearest(counts: Column, which: int) -> Column:
-        distances = let(
+    def distances(counts: Column, which: int) -> Column:
+        return let(
             _shares(counts),
-            lambda p: F.array(*[divergence(p, F.array(*map(F.lit, shares[which]))) for shares in references.values()]),
+            lambda p: F.array(*[divergence(p, F.array(*map(F.lit, shares[which]))) for shares in references.values()]).cast("array<double>"),
         )
-        return F.array_min(distances) if references else F.lit(None).cast("double")
 
     judged = measured.select(
         "doc_id",
@@ -172,12 +189,18 @@ def judge_quality(
         F.get("classes", F.lit([*CHARACTER_CLASSES].index("symbols"))).cast("long").alias("n_symbols"),
         *[F.col(c).cast("long") for c in ("n_dup_lines", "n_repeat_words")],
         ((F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))).alias("base_failed"),
-        nearest(_with_rest(F.col("classes"), F.col("word_chars")), 0).alias("class_distance"),
-        nearest(_with_rest(F.col("common"), F.col("n_words")), 1).alias("word_distance"),
-    )
-    foreign = ((F.col("n_words") >= min_words) & (F.col("class_distance") > max_class_distance)) | (
-        (F.col("n_words") >= min_words_for_common) & (F.col("word_distance") > max_word_distance)
+        F.array_min(distances(_with_rest(F.col("classes"), F.col("word_chars")), 0)).alias("class_distance"),
+        distances(_with_rest(F.col("common"), F.col("n_words")), 1).alias("word_distances"),
     )
+    foreign = (F.col("n_words") >= min_words) & (F.col("class_distance") > max_class_distance)
+    # A reference without common words cannot tell that a text lacks them.
+    lacking = [
+        _lacks_common_words(F.get("word_distances", F.lit(i)), F.col("n_words"), shares, max_word_distance, min_common_words)
+        for i, (_, shares) in enumerate(references.values())
+        if shares[-1] < 1
+    ]
+    if lacking:
+        foreign |= reduce(Column.__and__, lacking)
     kept = ~F.col("base_failed") & ~F.coalesce(foreign, F.lit(False))
-    columns = [c for c in judged.columns if not c.endswith("_distance")]
-    return judged.select(*columns, kept.alias("kept"), "class_distance", "word_distance")
+    columns = [c for c in judged.columns if "_distance" not in c]
+    return judged.select(*columns, kept.alias("kept"), "class_distance", F.array_min("word_distances").alias("word_distance"))

@@ -173,6 +173,20 @@ def test_quality_counts_match_the_definitions(spark, small_dir):
     assert quality.judge_quality(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("every", [6, 10, 20])
+def test_texts_without_common_words_are_rejected(spark, every):
+    # Made-up texts; the references hold a common word in every sixth, tenth or twentieth place.
+    rng = random.Random(every)
+
+    def text(n, common):
+        return " ".join(rng.choice(common) if common and i % every == 0 else "".join(rng.choices("abcdefgh", k=7)) for i in range(n))
+
+    rows = [(i, text(400, quality.COMMON_WORDS[lang]), lang, None) for i, lang in enumerate(["en", "es"] * 20)]
+    rows += [(100, text(7 * every, None), None, None), (101, text(900, None), None, None), (102, text(2 * every, None), None, None)]
+    kept = {r["doc_id"]: r["kept"] for r in quality.judge_quality(spark.createDataFrame(rows, DOCS)).collect()}
+    assert not kept.pop(100) and not kept.pop(101) and all(kept.values())
+
+
 def test_languages_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     got = {r["doc_id"]: r for r in language_id.identify_languages(docs).collect()}
