@@ -11,22 +11,28 @@ anchor.  Equal strings have equal anchors at equal places, so only documents
 that share an anchor must be compared.  Neighbouring strings with one anchor
 travel as one range, and ranges that are equal as a whole are settled by their
 hash alone.  Suffix arrays are built only over the rest: the places where a
-repeated passage begins or ends.
+repeated passage begins or ends.  A very common passage has more of those than
+one task can hold; their strings are counted one by one, by digest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.arrays import let
 from riskloom.llm.batches import slices_by_bytes
 from riskloom.session import materialize
 
 _CHUNK_BYTES = 1 << 20
+#: Different ranges of one anchor that are compared in one task.
+_MOST_RANGES = 10_000
+_STRINGS_AT_ONCE = 50_000
 _PLACE_BITS = np.uint64(24)
 _PLACES = (np.uint64(1) << _PLACE_BITS) - np.uint64(1)
 
@@ -211,6 +217,19 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 def _compare(texts: DataFrame, ranges: DataFrame, length: int, keep_first: bool) -> DataFrame:
     """Compare different ranges of one anchor string by string: ``key, start, end`` of repeated bytes."""
+    crowded = materialize(ranges.groupBy("anchor").count().where(F.col("count") > _MOST_RANGES).select("anchor"), "repeat-crowded")
+    pieces = _cut_ranges(texts, ranges, length)
+    if crowded.isEmpty():
+        return _compare_in_tasks(pieces, length, keep_first)
+    pieces = materialize(pieces, "repeat-pieces")
+    # Crowded anchors are few, and a join by shuffle would put all ranges of one into one task.
+    few = pieces.join(F.broadcast(crowded), "anchor", "left_anti")
+    many = pieces.join(F.broadcast(crowded), "anchor", "left_semi")
+    return _compare_in_tasks(few, length, keep_first).unionByName(_compare_by_digest(many, length, keep_first))
+
+
+def _cut_ranges(texts: DataFrame, ranges: DataFrame, length: int) -> DataFrame:
+    """The bytes of all ranges: ``anchor, doc_id, key, first, bytes``."""
     wanted = ranges.groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,6 +250,46 @@ def _compare(texts: DataFrame, ranges: DataFrame, length: int, keep_first: bool)
                     ["anchor", "doc_id", "key", "first", "bytes"],
                 )
 
+    return texts.join(wanted, "key").mapInArrow(cut, "anchor long, doc_id long, key long, first long, bytes binary")
+
+
+def _compare_by_digest(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Count every string of the ranges across tasks, so that no anchor must fit one."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _STRINGS_AT_ONCE // length)
+        for batch in batches:
+            for begin in range(0, len(batch), step):
+                part = batch.slice(begin, step)
+                content = part["bytes"].to_pylist()
+                strings = np.array([len(c) - length + 1 for c in content])
+                found = b"".join(blake2b(c[i : i + length], digest_size=16).digest() for c, n in zip(content, strings) for i in range(n))
+                high, low = np.frombuffer(found, dtype=np.int64).reshape(-1, 2).T
+                within = np.arange(len(high)) - np.repeat(np.cumsum(strings) - strings, strings)
+                owners = [np.repeat(part[c].to_numpy(), strings) for c in ("doc_id", "key", "first")]
+                yield _long_batch(["high", "low", "doc_id", "key", "start"], [high, low, *owners[:2], owners[2] + within])
+
+    strings = pieces.mapInArrow(digest, "high long, low long, doc_id long, key long, start long")
+    place = F.struct("doc_id", "key", "start")
+    counts = [F.count("*").alias("n"), *([F.min(place).alias("earliest")] if keep_first else [])]
+    repeated = strings.groupBy("high", "low").agg(*counts).where("n > 1")
+    found = strings.join(repeated, ["high", "low"])
+    if keep_first:
+        found = found.where(place != F.col("earliest"))
+
+    def spans(starts):
+        # Strings that overlap or touch become one span.
+        begins = F.filter(starts, lambda at, i: (i == 0) | (at - F.get(starts, i - 1) > length))
+        ends = F.filter(starts, lambda at, i: (i == F.size(starts) - 1) | (F.get(starts, i + 1) - at > length))
+        return F.zip_with(begins, ends, lambda a, b: F.struct(a.alias("start"), (b + length).alias("end")))
+
+    runs = found.groupBy("key").agg(F.array_sort(F.collect_list("start")).alias("starts"))
+    return runs.select("key", F.inline(let(F.col("starts"), spans)))
+
+
+def _compare_in_tasks(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Compare the ranges of each anchor in one task, by suffix array."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         size = 0
@@ -248,7 +307,6 @@ def _compare(texts: DataFrame, ranges: DataFrame, length: int, keep_first: bool)
                     held = rows.slice(whole).to_batches()
                     size = sum(b["bytes"].nbytes for b in held)
 
-    pieces = texts.join(wanted, "key").mapInArrow(cut, "anchor long, doc_id long, key long, first long, bytes binary")
     ordered = pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "key", "first")
     return ordered.mapInArrow(compare, "key long, start long, end long")
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from riskloom.llm import repeats
 from riskloom.llm.repeats import equal_prefix_classes, remove_repeats
 
 
@@ -55,6 +56,29 @@ def test_removal_matches_brute_force(spark, keep_first):
     assert got == slow_removal(docs, 60, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_no_task_compares_all_edges_of_a_common_passage(spark, monkeypatch, keep_first):
+    rng = random.Random(7)
+
+    def prose(n):
+        return "".join(rng.choice("abcdefgh é") for _ in range(n))
+
+    passage = prose(150)
+    docs = [(i, prose(80) + passage[rng.randrange(9) :] + prose(rng.randrange(90))) for i in range(40)] + [(99, prose(70) * 2)]
+    groups = []
+
+    def compare(pieces, *args, whole=repeats._compare_in_tasks):
+        groups.extend(r["count"] for r in pieces.groupBy("anchor").count().collect())
+        return whole(pieces, *args)
+
+    monkeypatch.setattr(repeats, "_compare_in_tasks", compare)
+    monkeypatch.setattr(repeats, "_MOST_RANGES", 5, raising=False)
+    frame = spark.createDataFrame(docs, "doc_id long, text string").repartition(5)
+    got = sorted(tuple(r)[:4] + (bytes(r["kept"]),) for r in remove_repeats(frame, 60, keep_first, 20).collect())
+    assert got == slow_removal(docs, 60, keep_first)
+    assert groups and max(groups) <= 5
+
+
 def test_repeated_rows_and_no_rows(spark):
     text = "".join(chr(97 + i * i % 23) for i in range(300))
     frame = spark.createDataFrame([(1, text, 0), (1, text, 0), (None, None, 1)], "doc_id long, text string, first int")
