@@ -3,8 +3,8 @@
 E-mail, IP, card and phone numbers are found by pattern and checked.  They are
 the protected entities.  Removing them is not enough where a word stands for
 one of them, such as a name that occurs only beside its owner's address.  The
-corpus shows such words: for each word near an entity, the share of all its
-occurrences that stand beside that entity, and the information in bits that
+corpus shows such words: for each word near an entity, the share of all texts
+with the word that have it beside that entity, and the information in bits that
 the word gives about it.  Words over both thresholds are removed as well.
 
 All work is done by DataFrame expressions.
@@ -126,7 +126,10 @@ def _words(text: Column) -> Column:
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    """Every row's spans and the words around each; ``key`` names the row's id and text."""
+    """Every row's spans and the words around each; ``key`` names the row's id and text, ``copy`` the text.
+
+    Words inside spans are no surroundings; ``inside`` lists those that the text has nowhere else.
+    """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
     def context(text: Column, span: Column) -> Column:
@@ -135,24 +138,33 @@ def _with_spans(docs: DataFrame) -> DataFrame:
         after = F.substring(text, span["end"] + 1, F.lit(_CONTEXT_CHARS))
         return F.concat_ws(" ", F.regexp_replace(before, r"^\p{L}+", ""), F.regexp_replace(after, r"\p{L}+$", ""))
 
-    found = texts.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), base_spans(F.col("text")).alias("spans"))
-    return found.select(
-        "doc_id",
-        "key",
-        "spans",
-        F.when(
-            F.size("spans") > 0,
-            F.transform("spans", lambda s: F.struct(s["match"].alias("entity"), context(F.col("text"), s).alias("context"))),
-        ).alias("contexts"),
+    def around(blanked: Column) -> Column:
+        return F.struct(
+            F.transform("spans", lambda s: F.struct(s["match"].alias("entity"), context(blanked, s).alias("context"))).alias("contexts"),
+            F.array_except(_words(F.col("text")), _words(blanked)).alias("inside"),
+        )
+
+    found = texts.select(
+        "doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), F.xxhash64("text").alias("copy"), base_spans(F.col("text")).alias("spans")
     )
+    return found.select(
+        "doc_id", "key", "copy", "spans", F.when(F.size("spans") > 0, let(_blank(F.col("text")), around)).alias("around")
+    ).select("doc_id", "key", "copy", "spans", "around.*")
 
 
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every word: ``term, occurrences``; only distinct strings are taken apart."""
-    strings = docs.select(F.explode(F.split("text", " ")).alias("string")).groupBy("string").agg(F.count("*").alias("n"))
-    return (
-        strings.select(F.explode(_words(F.col("string"))).alias("term"), "n").groupBy("term").agg(F.sum("n").alias("occurrences"))
-    )
+def _blank(text: Column) -> Column:
+    """The text with spaces in place of all entities, as long as before."""
+    for marker, pattern, check in KINDS.values():
+        text = let(text, lambda t: _replace(t, marker, F.lit(pattern), check, lambda m: F.repeat(F.lit(" "), F.length(m))))
+    return text
+
+
+def _text_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Different texts that have a word outside of entities: ``term, texts``."""
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("copy"), "text").dropDuplicates(["copy"])
+    having = texts.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"), F.lit(1).alias("n"))
+    inside = found.where(F.size("inside") > 0).select("copy", F.explode("inside").alias("term")).distinct()
+    return having.unionByName(inside.select("term", F.lit(-1).alias("n"))).groupBy("term").agg(F.sum("n").alias("texts"))
 
 
 def revealing_terms(
@@ -161,17 +173,23 @@ def revealing_terms(
     """Words that give an entity away: ``entity, term, contexts, share, bits``.
 
     ``contexts`` counts the different surroundings in which the word stands
-    near the entity, so copies of a text count once.  ``share`` sets them
-    against all occurrences of the word in ``docs``; ``bits`` is the pointwise
-    mutual information of word and entity.
+    near the entity.  ``share`` is the part of all texts with the word that have
+    it near the entity; ``bits`` is the pointwise mutual information of word
+    and entity.  Copies of a text count once in all of them, and words inside
+    an entity do not count.
     """
-    near = found.select(F.explode("contexts").alias("c")).select("c.*").distinct()
-    pairs = near.select("entity", F.explode(F.array_distinct(_words(F.col("context")))).alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.count("*").alias("contexts")).where(F.col("contexts") >= min_contexts)
+    places = found.select("copy", F.explode("contexts").alias("c")).select("copy", "c.*").distinct()
+    near = places.select("entity", "context").distinct()
+    pairs = places.select("copy", "entity", "context", F.explode(F.array_distinct(_words(F.col("context")))).alias("term"))
+    together = (
+        pairs.groupBy("entity", "term")
+        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("copy").alias("near_texts"))
+        .where(F.col("contexts") >= min_contexts)
+    )
     entities = near.groupBy("entity").agg(F.count("*").alias("entity_contexts"))
-    words = _word_counts(docs)
+    words = _text_counts(docs, found)
     everything = near.agg(F.count("*").alias("all_contexts"))
-    share = F.col("contexts") / F.col("occurrences")
+    share = F.col("near_texts") / F.col("texts")
     return (
         together.join(words, "term")
         .where(share >= min_share)
@@ -219,11 +237,13 @@ def find_private_data(docs: DataFrame) -> DataFrame:
     return found.join(terms, "key", "left").select("doc_id", both.alias("spans"))
 
 
-def _replace(text: Column, kind: str, marker: str, pattern: Column, check: Callable[[Column], Column]) -> Column:
-    """Put ``<KIND>`` in place of every checked match."""
+def _replace(
+    text: Column, marker: str, pattern: Column, check: Callable[[Column], Column], shown_as: Callable[[Column], Column]
+) -> Column:
+    """Put another text in place of every checked match."""
 
     def join(matches: Column) -> Column:
-        shown = F.transform(matches, lambda m: F.when(check(m), f"<{kind.upper()}>").otherwise(m))
+        shown = F.transform(matches, lambda m: F.when(check(m), shown_as(m)).otherwise(m))
         return let(
             shown,
             lambda s: F.array_join(
@@ -253,5 +273,5 @@ def remove_private_data(docs: DataFrame) -> DataFrame:
     )
     for kind, (marker, pattern, check) in KINDS.items():
         joined = joined.withColumn("text", text)
-        text = _replace(F.col("text"), kind, marker, F.lit(pattern), check)
+        text = _replace(F.col("text"), marker, F.lit(pattern), check, lambda _: F.lit(f"<{kind.upper()}>"))
     return joined.withColumn("text", text).select(docs.columns)

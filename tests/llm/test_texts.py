@@ -157,6 +157,16 @@ def test_words_that_reveal_an_address_go(spark):
     assert texts[100] == "one green asked a lot to write about green things to <EMAIL> so"
 
 
+def test_copies_do_not_hide_a_revealing_word(spark):
+    # Made-up people and addresses; the name is part of the address, and one text has copies.
+    rows = [(i, f"so {w} asked Quillfeather to write to quillfeather@example.com about {w} things", None, None) for i, w in enumerate(["green", "blue", "red"])]
+    rows += [(10 + i, rows[0][1], None, None) for i in range(9)] + [(30, "only quillfeather@example.com", None, None)]
+    rows += [(100 + i, f"so {w} asked a lot to write to mail{i}@example.com about {w} things", None, None) for i, w in enumerate(["green", "blue", "red"] * 30)]
+    docs = spark.createDataFrame(rows, DOCS)
+    terms = private_data.revealing_terms(docs, private_data._with_spans(docs)).collect()
+    assert [(r["entity"], r["term"], r["contexts"], r["share"]) for r in terms] == [("quillfeather@example.com", "quillfeather", 3, 1.0)]
+
+
 def test_quality_counts_match_the_definitions(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     docs = docs.unionByName(odd_documents(spark).selectExpr("-1 - doc_id as doc_id", "text", "lang"))
