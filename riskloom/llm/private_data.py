@@ -63,6 +63,8 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
     "phone": ("+", PHONE, lambda match: F.length(_digits(match)).between(10, 15)),
 }
 TERM = "term"
+#: Refuses a word that is the placeholder of an entity, such as <EMAIL>.
+_NO_PLACEHOLDER = rf"(?!(?<=<)(?-i:{'|'.join(KINDS).upper()})>)"
 
 
 SPANS_TYPE = "array<struct<start:int,order:int,end:int,kind:string,match:string>>"
@@ -209,7 +211,7 @@ def _term_patterns(docs: DataFrame, found: DataFrame) -> DataFrame:
         pairs.join(terms, ["entity", "term"])
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("term")).alias("terms"))
-        .select("key", F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
+        .select("key", F.concat(F.lit(rf"(?iu)(?<!\p{{L}}){_NO_PLACEHOLDER}(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})")).alias("pattern"))
     )
 
 
@@ -268,10 +270,11 @@ def remove_private_data(docs: DataFrame) -> DataFrame:
     patterns = materialize(_term_patterns(docs, found), "private-terms")
     keyed = docs.withColumn("__text_key", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))))
     joined = keyed.join(patterns.select(F.col("key").alias("__text_key"), F.col("pattern").alias("__pattern")), "__text_key", "left")
+    for kind, (marker, pattern, check) in KINDS.items():
+        text = _replace(F.col("text"), marker, F.lit(pattern), check, lambda _: F.lit(f"<{kind.upper()}>"))
+        joined = joined.withColumn("text", text)
+    # Words come last: an address with one of them replaced would no longer be found.
     text = F.when(F.col("__pattern").isNull(), F.col("text")).otherwise(
         F.regexp_replace("text", F.col("__pattern"), F.lit(f"<{TERM.upper()}>"))
     )
-    for kind, (marker, pattern, check) in KINDS.items():
-        joined = joined.withColumn("text", text)
-        text = _replace(F.col("text"), marker, F.lit(pattern), check, lambda _: F.lit(f"<{kind.upper()}>"))
     return joined.withColumn("text", text).select(docs.columns)

@@ -167,6 +167,14 @@ def test_copies_do_not_hide_a_revealing_word(spark):
     assert [(r["entity"], r["term"], r["contexts"], r["share"]) for r in terms] == [("quillfeather@example.com", "quillfeather", 3, 1.0)]
 
 
+def test_addresses_that_hold_a_revealing_word_go_whole(spark):
+    # Made-up people and addresses; "email" is a revealing word here too.
+    rows = [(i, f"so {w} asked Quillfeather by email to write to quillfeather.smith@example.com about {w} things", None, None) for i, w in enumerate(["green", "blue", "red"])]
+    rows += [(100 + i, f"so {w} asked a lot by phone to write to mail{i}@example.com about {w} things", None, None) for i, w in enumerate(["green", "blue", "red"] * 30)]
+    texts = {r["doc_id"]: r["text"] for r in private_data.remove_private_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert texts[0] == "so green asked <TERM> by <TERM> to write to <EMAIL> about green things"
+
+
 def test_quality_counts_match_the_definitions(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text", "lang")
     docs = docs.unionByName(odd_documents(spark).selectExpr("-1 - doc_id as doc_id", "text", "lang"))
