@@ -139,6 +139,13 @@ def _link_groups(key: np.ndarray, lookup: np.ndarray, f: np.ndarray, max_distanc
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _grouped_fingerprints(marked: DataFrame, order: Column, max_distance: int) -> DataFrame:
+    """Every fingerprint with the smallest ``order`` of its rows, and its group: ``f, first, root``."""
+    smallest = materialize(marked.groupBy("f").agg(F.min(order).alias("first")), "simhash-distinct")
+    roots = connected_components(linked_fingerprints(smallest.select("f"), max_distance))
+    return smallest.join(roots.withColumnRenamed("node", "f"), "f", "left").withColumn("root", F.coalesce("root", "f"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Group near-duplicates: ``doc_id, fingerprint, component_id``.
 
@@ -153,11 +160,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     marked = materialize(
         docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("f")), "simhash"
     )
-    smallest = materialize(marked.groupBy("f").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    roots = connected_components(linked_fingerprints(smallest.select("f"), max_distance))
-    grouped = smallest.join(roots.withColumnRenamed("node", "f"), "f", "left").withColumn(
-        "root", F.coalesce("root", "f")
-    )
+    grouped = _grouped_fingerprints(marked, F.col("doc_id"), max_distance)
     first = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
     named = grouped.join(first, "root").select("f", "component_id")
     return marked.join(named, "f").select(
@@ -166,7 +169,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """Keep one document of each group, the one with the smallest ``doc_id``, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each group, with all its columns.
+
+    It is the one with the smallest ``doc_id``; one without a ``doc_id`` stays
+    only if its group has no other, and of repeated rows one stays.
+    """
+    # Written with the rows, the number tells repeated ones apart and is the same in every later pass.
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "simhash-rows")
+    marked = materialize(rows.select("__row", "doc_id", fingerprint_column(F.col("text"), shingle_words).alias("f")), "simhash")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    kept = _grouped_fingerprints(marked, order, max_distance).groupBy("root").agg(F.min("first").alias("first"))
+    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(docs.columns)

@@ -90,6 +90,13 @@ def test_groups_of_odd_documents(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(roots.values())
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]
+    rows = [(1, texts[0]), (1, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[2]), (3, texts[0])]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == [(texts[1], None), (texts[2], 3), (texts[0], 1)]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicate_groups(empty).count() == 0
