@@ -14,19 +14,26 @@ BINS = 32
 _SHRINK = 1.0  # added to a leaf's second derivative
 
 
-def bin_features(values: np.ndarray) -> np.ndarray:
-    """Quantile bins of every column; missing values go to the last bin."""
+def bin_edges(values: np.ndarray) -> list[np.ndarray]:
+    """Quantiles of every column's known values."""
+    known = [column[~np.isnan(column)] for column in values.T]
+    return [np.unique(np.quantile(c, np.linspace(0, 1, BINS)[1:-1], method="lower")) if len(c) else c for c in known]
+
+
+def bin_features(values: np.ndarray, edges: list[np.ndarray] | None = None) -> np.ndarray:
+    """Bins of every column, by its own quantiles or given edges; missing values go to the last bin."""
     binned = np.full(values.shape, BINS - 1, dtype=np.int64)
-    for j, column in enumerate(values.T):
+    for j, (column, found) in enumerate(zip(values.T, bin_edges(values) if edges is None else edges)):
         known = ~np.isnan(column)
-        if known.any():
-            edges = np.unique(np.quantile(column[known], np.linspace(0, 1, BINS)[1:-1], method="lower"))
-            binned[known, j] = np.minimum(np.searchsorted(edges, column[known], side="left"), BINS - 2)
+        binned[known, j] = np.minimum(np.searchsorted(found, column[known], side="left"), BINS - 2)
     return binned
 
 
-def _grow(binned, grad, hess, rows, features, params) -> np.ndarray:
-    """Add one tree; returns its value for every row, those outside the sample too."""
+def _grow(binned, grad, hess, rows, features, params, levels: list) -> np.ndarray:
+    """Add one tree; returns its value for every row, those outside the sample too.
+
+    ``levels`` receives its nodes: value, feature (-1 in a leaf), last bin to the left, and left child.
+    """
     node = np.zeros(len(binned), dtype=np.int64)
     value = np.zeros(len(binned))
     inside = np.zeros(len(binned), dtype=bool)
@@ -44,7 +51,10 @@ def _grow(binned, grad, hess, rows, features, params) -> np.ndarray:
 
         g, h, n = sums(grad), sums(hess), sums(None)
         all_g, all_h, all_n = (x[:, :1, -1:] for x in (g, h, n))
-        value[open_rows] = (-all_g / (all_h + _SHRINK)).ravel()[node[open_rows]]
+        values = (-all_g / (all_h + _SHRINK)).ravel()
+        value[open_rows] = values[node[open_rows]]
+        leaves = np.full(nodes, -1)
+        levels.append((values, leaves, leaves, leaves))
         if depth == params["max_depth"]:
             break
         gain = g**2 / (h + _SHRINK) + (all_g - g) ** 2 / (all_h - h + _SHRINK) - all_g**2 / (all_h + _SHRINK)
@@ -56,6 +66,7 @@ def _grow(binned, grad, hess, rows, features, params) -> np.ndarray:
             break
         open_rows = open_rows[split[node[open_rows]]]
         number = np.cumsum(split) - 1
+        levels[-1] = (values, np.where(split, features[best // BINS], -1), best % BINS, 2 * number)
         cut = best[node[open_rows]]
         right = binned[open_rows, features[cut // BINS]] > cut % BINS
         node[open_rows] = 2 * number[node[open_rows]] + right
@@ -63,8 +74,10 @@ def _grow(binned, grad, hess, rows, features, params) -> np.ndarray:
     return value
 
 
-def boosted_scores(binned: np.ndarray, label: np.ndarray, train: np.ndarray, params: dict, seed: int) -> np.ndarray:
-    """Raw scores of all rows by a model fitted on the ``train`` rows."""
+def boosted_scores(
+    binned: np.ndarray, label: np.ndarray, train: np.ndarray, params: dict, seed: int, trees: list | None = None
+) -> np.ndarray:
+    """Raw scores of all rows by a model fitted on the ``train`` rows; ``trees`` receives the model's trees."""
     rng = np.random.default_rng(seed)
     rows, columns = np.flatnonzero(train), binned.shape[1]
     rate = np.clip(label[rows].mean(), 1e-6, 1 - 1e-6)
@@ -73,7 +86,24 @@ def boosted_scores(binned: np.ndarray, label: np.ndarray, train: np.ndarray, par
         chance = 1 / (1 + np.exp(-score))
         drawn = rng.permutation(rows)[: max(1, round(params["subsample"] * len(rows)))]
         features = np.sort(rng.permutation(columns)[: max(1, round(params["colsample_bytree"] * columns))])
-        score += params["eta"] * _grow(binned, chance - label, chance * (1 - chance), drawn, features, params)
+        levels: list = []
+        score += params["eta"] * _grow(binned, chance - label, chance * (1 - chance), drawn, features, params, levels)
+        if trees is not None:
+            trees.append(levels)
+    return score
+
+
+def tree_scores(trees: list, eta: float, binned: np.ndarray) -> np.ndarray:
+    """Scores of any rows by fitted trees, less the constant that all rows of a model share."""
+    score = np.zeros(len(binned))
+    for levels in trees:
+        node, value, rows = np.zeros(len(binned), dtype=np.int64), np.zeros(len(binned)), np.arange(len(binned))
+        for values, feature, cut, child in levels:
+            value[rows] = values[node[rows]]
+            rows = rows[feature[node[rows]] >= 0]
+            at = node[rows]
+            node[rows] = child[at] + (binned[rows, feature[at]] > cut[at])
+        score += eta * value
     return score
 
 
