@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import decontamination, language_id, packing, private_data, quality, repeats, simhash, token_counts, warc
+from riskloom.llm import (
+    byte_pairs,
+    decontamination,
+    language_id,
+    packing,
+    private_data,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    warc,
+)
 from riskloom.sources.tables import read_table
 
 
@@ -81,3 +92,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones."""
     return language_id.identify_languages(read_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document by byte pair merges and decode it again; ids and bytes are given by their digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    both_ways = byte_pairs.decode_documents(byte_pairs.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
+    return both_ways.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
