@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.functions import month_start
 from riskloom.schemas import FLAG, LABEL, LOAN_KEY, PROGRESS_LABEL, TIME_KEY
@@ -29,6 +30,34 @@ def derive_calendar_features(loans: DataFrame, month_col: str = TIME_KEY, key: s
     )
 
 
+def derive_features_by_type(df: DataFrame, key: str, labels: Sequence[str] = ()) -> DataFrame:
+    """Features of every date and text column of a table, whatever the columns are called.
+
+    A date or timestamp column ``c`` gives ``c_year``, ``c_month``, ``c_day``
+    and ``c_weekday`` (Monday = 0); a timestamp counts by its stored value, not
+    by the session's time zone.  A text column gives ``c_length`` in characters
+    and ``c_words``, the runs between spaces, tabs and line ends.  The key and
+    ``labels`` feed no feature; nulls give nulls.  One row per input row.
+    """
+    features = []
+    for field in df.schema:
+        c = F.col(f"`{field.name}`")
+        if field.name in (key, *labels, *NEVER_DERIVE):
+            continue
+        if isinstance(field.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            if isinstance(field.dataType, T.TimestampType):
+                day = F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+            else:
+                day = c.cast("date")
+            parts = {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day), "weekday": F.weekday(day)}
+        elif isinstance(field.dataType, T.StringType):
+            parts = {"length": F.length(c), "words": F.regexp_count(c, F.lit("[^ \\t\\n\\r]+"))}
+        else:
+            continue
+        features += [value.alias(f"{field.name}_{part}") for part, value in parts.items()]
+    return df.select(key, *features)
+
+
 def merge_feature_sets(base: DataFrame, extra: DataFrame, key: str = LOAN_KEY, how: str = "inner") -> DataFrame:
     """Join ``extra`` onto ``base`` by key, adding only columns ``base`` lacks.
 

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import cleaning
 from riskloom.operators.encoders import fit_one_hot, fit_ordinal, fit_target, train_rows
-from riskloom.operators.features import derive_calendar_features, merge_feature_sets as merge
+from riskloom.operators.features import derive_calendar_features
+from riskloom.operators.features import derive_features_by_type as features_by_type
+from riskloom.operators.features import merge_feature_sets as merge
 from riskloom.operators.selection import fit_feature_filter, fit_minmax
 from riskloom.plans.features import fit_preparation
 from riskloom.plans.split_jobs import MODEL_DATASET_SQL, model_dataset
@@ -28,7 +30,7 @@ from riskloom.schemas import (
     TIME_KEY,
 )
 from riskloom.session import scratch_path
-from riskloom.sources.tables import origination, performance
+from riskloom.sources.tables import origination, performance, read_table
 
 # Order of the categorical missing indicators in the imputation report.
 IMPUTE_REPORT_ORDER = [
@@ -135,6 +137,11 @@ def derive_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_calendar_features(origination(spark, data_dir))
 
 
+def derive_features_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date and text features of the orders table; the order status is what a model would predict."""
+    return features_by_type(read_table(spark, data_dir, "orders"), "o_orderkey", ["o_orderstatus"])
+
+
 def merge_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = model_dataset(spark, data_dir)
     derived = derive_calendar_features(origination(spark, data_dir))
@@ -304,3 +311,11 @@ SELECT d.loan_sequence_number, d.flag, d."default", d.credit_score,
 FROM ({MODEL_DATASET_SQL}) d JOIN ({DERIVE_FEATURES_SQL}) f USING (loan_sequence_number)
 """
 
+
+DERIVE_FEATURES_BY_TYPE_SQL = """
+SELECT o_orderkey, year(o_orderdate)::INTEGER AS o_orderdate_year, month(o_orderdate)::INTEGER AS o_orderdate_month,
+  day(o_orderdate)::INTEGER AS o_orderdate_day, isodow(o_orderdate)::INTEGER - 1 AS o_orderdate_weekday,
+  length(o_orderpriority)::INTEGER AS o_orderpriority_length,
+  len(regexp_extract_all(o_orderpriority, '[^ \t\n\r]+'))::INTEGER AS o_orderpriority_words
+FROM orders
+"""

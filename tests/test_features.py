@@ -163,3 +163,29 @@ def test_saved_preparation_gives_the_same_features(spark, mid_dir, tmp_path):
     saved = Preparation.load(spark, str(tmp_path / "prep"))
     again = saved.transform_long(model_dataset(spark, mid_dir))
     assert first.count() > 0 and first.exceptAll(again).isEmpty() and again.exceptAll(first).isEmpty()
+
+
+def test_features_by_type_match_reference_sql(spark, small_dir):
+    assert_matches(J.derive_features_by_type(spark, small_dir), small_dir, J.DERIVE_FEATURES_BY_TYPE_SQL)
+
+
+def test_features_by_type_follow_the_schema(spark):
+    """Stored times do not shift with the session's zone; labels and numbers give nothing."""
+    import datetime as dt
+
+    from riskloom.operators.features import derive_features_by_type
+
+    rows = [(1, dt.date(2024, 2, 29), " a\tbé  😀\n", "x", 5), (2, None, None, "y", 6), (3, dt.date(1969, 12, 28), "", None, None)]
+    table = spark.createDataFrame(rows, "id long, day date, note string, label string, n int")
+    table = table.selectExpr("*", "timestamp_seconds(1704153599) as at", "timestamp_ntz'2024-01-01 23:59:59' as `local time`")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = derive_features_by_type(table, "id", ["label"])
+        found = {r["id"]: tuple(r)[1:] for r in got.collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got.columns[:7] == ["id", "day_year", "day_month", "day_day", "day_weekday", "note_length", "note_words"]
+    times = (2024, 1, 1, 0) * 2
+    assert found == {1: (2024, 2, 29, 3, 9, 3, *times), 2: (None,) * 6 + times, 3: (1969, 12, 28, 6, 0, 0, *times)}
+    assert derive_features_by_type(table.drop("day"), "id", ["label"]).columns == [c for c in got.columns if not c.startswith("day_")]
