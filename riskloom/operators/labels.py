@@ -15,6 +15,8 @@ aggregate reuses the window's partitioning and adds no exchange.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,6 +65,25 @@ def label_loans(perf: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     )
 
 
+def labels_known_by(perf: DataFrame, years: Sequence[int], horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """The labels of :func:`label_loans` as they were known before January of each of ``years``.
+
+    The window follows reporting order, so its rows before a cut-off are the
+    window of the rows reported by then.  The panel is read once for all years:
+    rows are summed up by loan and reporting year, and each year's sums count
+    for the cut-offs after it.
+    """
+    event = default_event(STATUS, ZB_CODE)
+    prog = progress("loan_age", "remaining_months_to_maturity")
+    yearly = observation_window(perf, horizon).groupBy(LOAN_KEY, F.floor(F.col(PERIOD) / 100).alias("__year")).agg(
+        F.max(event).alias("event"), F.max(F.when(event == 0, prog)).alias("progress"), F.sum(1 - event).alias("healthy")
+    )
+    later = F.filter(F.array(*map(F.lit, years)).cast("array<int>"), lambda known_by: known_by > F.col("__year"))
+    return yearly.withColumn("known_by", F.explode(later)).groupBy(LOAN_KEY, "known_by").agg(
+        F.max("event").cast("int").alias(LABEL), F.max("progress").alias(PROGRESS_LABEL), F.sum("healthy").cast("long").alias("healthy_rows")
+    )
+
+
 def default_labels(labels: DataFrame) -> DataFrame:
     return labels.select(LOAN_KEY, LABEL)
 

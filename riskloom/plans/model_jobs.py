@@ -20,14 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import training as T
+from riskloom.operators.cleaning import cast_types, categorical_sentinels, numeric_sentinels
+from riskloom.operators.drift import band_profile, stability_index
 from riskloom.operators.ingest import latest_lines
 from riskloom.operators.metrics import evaluate_scores, roc_auc
 from riskloom.plans.features import Preparation, fit_preparation
 from riskloom.plans.split_jobs import model_dataset
-from riskloom.schemas import FLAG, LABEL, LOAN_KEY, ORIGINATION_FIELDS
+from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, NUMERIC_FEATURES, ORIGINATION_FIELDS
 from riskloom.session import checkpoint_root, materialize, path_exists
 from riskloom.sources.delivery import ORIGINATION_LAYOUT, annotate, valid_rows
-from riskloom.sources.tables import origination_lines
+from riskloom.sources.tables import origination, origination_lines
 
 KEEP = [LOAN_KEY, FLAG, LABEL]
 ROWS_PER_PARTITION = 1_000_000
@@ -74,6 +76,11 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.cross_validate(_folded(p), LOGGED_BEST)
 
 
+def choose_boosting_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    p = prepare(model_dataset(spark, data_dir))
+    return T.choose_boosting_rounds(_folded(p), LOGGED_BEST)
+
+
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trials of the search: the full run performs exactly this search (same
     data, folds and seed) and saves its trials, so they are read from there."""
@@ -341,3 +348,16 @@ def delivered_loans(lines: DataFrame) -> DataFrame:
 def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     run, _ = saved_default_run(spark, data_dir)
     return run.score(delivered_loans(origination_lines(spark, data_dir)), [LOAN_KEY])
+
+
+def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stability index of every model feature: newly delivered loans against the train rows."""
+
+    def known_values(loans: DataFrame) -> DataFrame:
+        return categorical_sentinels(numeric_sentinels(cast_types(loans))).select(LOAN_KEY, *NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+
+    base = known_values(model_dataset(spark, data_dir).filter(F.col(FLAG) == "train"))
+    delivered = delivered_loans(origination_lines(spark, data_dir))
+    new = known_values(delivered.join(origination(spark, data_dir).select(LOAN_KEY), LOAN_KEY, "left_anti"))
+    profile = band_profile(base, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    return stability_index(profile, materialize(new, "new_loans"), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
