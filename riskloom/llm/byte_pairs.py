@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.batches import slices_by_bytes
 
-_BLOCK_BYTES = 8 << 20
-#: Words remembered between blocks, and the longest that is.
-_MAX_KNOWN = 1 << 19
+_BLOCK_BYTES = 1 << 20
+#: Words after which remembered ones not met again are forgotten, and the longest that is remembered.
+_MAX_KNOWN = 1 << 17
 _MAX_KNOWN_LENGTH = 64
 
 #: How texts are split into words before merging.
@@ -41,14 +41,15 @@ def _newer_characters() -> dict[int, str]:
 
     Each is mapped to a private-use character, which is neither letter, digit nor space either.
     """
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     single_bytes = {bytes([b]): b for b in range(256)}
-    newer: set[str] = set()
+    newer: dict[int, str] = {}
     for kind in (r"\p{L}", r"\p{N}"):
-        found = "".join(regex.findall(kind, every))
         older = tiktoken.Encoding(kind, pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
-        newer |= set(found) - set(older.decode(older.encode_ordinary(found)))
-    return {ord(c): "\ue000" for c in newer}
+        for first in range(0, 0x110000, 0x2000):
+            every = "".join(chr(c) for c in range(first, first + 0x2000) if not 0xD800 <= c < 0xE000)
+            found = "".join(regex.findall(kind, every))
+            newer |= dict.fromkeys(set(map(ord, found)) - set(map(ord, older.decode(older.encode_ordinary(found)))), "\ue000")
+    return newer
 
 
 _NEWER: dict[int, str] = {}
@@ -89,6 +90,7 @@ class Vocabulary:
         self._bytes = np.array([ranks[bytes([b])] for b in range(256)])
         self._byte_pairs = np.array([ranks.get(bytes(pair), -1) for pair in np.ndindex(256, 256)])
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def replay(self, words: Sequence[bytes]) -> list[bytes]:
         """Token ids of every word, as little-endian unsigned 32-bit integers."""
@@ -153,15 +155,17 @@ class Vocabulary:
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Token ids of every text; all new words of the texts are merged together."""
         split = [split_words(text) for text in texts]
-        words = set().union(*split)
-        if len(self._known) + len(words) > _MAX_KNOWN:
-            self._known = {word: self._known[word] for word in words & self._known.keys()}
-        new = list(words - self._known.keys())
-        self._known.update(zip(new, self.replay([word.encode() for word in new])))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        if len(self._known) > _MAX_KNOWN:
+            self._known, self._older = {}, self._known
+        known = self._known
+        missing = set().union(*split) - known.keys()
+        known.update({word: self._older[word] for word in missing & self._older.keys()})
+        new = list(missing - known.keys())
+        known.update(zip(new, self.replay([word.encode() for word in new])))
+        encoded = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > _MAX_KNOWN_LENGTH:
-                del self._known[word]
+                del known[word]
         return encoded
 
     def decode(self, ids: bytes) -> bytes:
@@ -177,44 +181,43 @@ def _vocabulary(path: str) -> Vocabulary:
     return _VOCABULARIES[path]
 
 
-def encode_column(text: Column, ranks_path: str) -> Column:
-    """Token ids of a text column as binary; a null text has none, like an empty one."""
+def _coded(text: Column, ranks_path: str, decoded: bool) -> Column:
+    """Struct of a text's ``ids`` and, if wanted, the ``decoded`` bytes that they stand for."""
 
-    @F.arrow_udf("binary")
-    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("struct<ids: binary, decoded: binary>" if decoded else "struct<ids: binary>")
+    def code(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             ids: list[bytes] = []
             for start, stop in slices_by_bytes(column, _BLOCK_BYTES):
                 ids += _vocabulary(ranks_path).encode(t or "" for t in column[start:stop].to_pylist())
-            yield pa.array(ids, pa.binary())
-
-    return encode(text)
-
-
-def decode_column(ids: Column, ranks_path: str) -> Column:
-    """The bytes that token ids stand for; an id outside the vocabulary is an error."""
+            fields = {"ids": pa.array(ids, pa.binary())}
+            if decoded:
+                fields["decoded"] = pa.array(map(_vocabulary(ranks_path).decode, ids), pa.binary())
+            yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    @F.arrow_udf("binary")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for column in columns:
-            yield pa.array([_vocabulary(ranks_path).decode(i or b"") for i in column.to_pylist()], pa.binary())
+    return code(text)
 
-    return decode(ids)
 
+def encode_documents(docs: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
+    """``doc_id, n_tokens, ids`` of every document, and ``decoded`` on request.
 
-def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """``doc_id, n_tokens, ids`` of every document.
-
-    ``ids`` holds little-endian unsigned 32-bit integers.  ``ranks_path`` is a
+    ``ids`` holds little-endian unsigned 32-bit integers; ``decoded`` is what
+    they decode to, made in the same pass over the texts.  ``ranks_path`` is a
     file of base64 tokens and ranks, readable on every executor.  Special
     strings inside a text are ordinary text.  A null or empty text has no
     tokens.  Every row gives one row, repeated ones and those without a
     ``doc_id`` too; other columns are ignored.
     """
-    encoded = docs.select("doc_id", encode_column(F.col("text"), ranks_path).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    coded = docs.select("doc_id", _coded(F.col("text"), ranks_path, decoded).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.*")
+
 
+def decode_column(ids: Column, ranks_path: str) -> Column:
+    """The bytes that stored token ids stand for, null as none; an id outside the vocabulary is an error."""
 
-def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes of the text that ``ids`` stand for."""
-    return encoded.withColumn("decoded", decode_column(F.col("ids"), ranks_path))
+    @F.arrow_udf("binary")
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.array([_vocabulary(ranks_path).decode(i or b"") for i in column.to_pylist()], pa.binary())
+
+    return decode(ids)

@@ -97,5 +97,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte pair merges and decode it again; ids and bytes are given by their digests."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    both_ways = byte_pairs.decode_documents(byte_pairs.encode_documents(read_table(spark, data_dir, "documents"), ranks), ranks)
-    return both_ways.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = byte_pairs.encode_documents(read_table(spark, data_dir, "documents"), ranks, decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -60,10 +60,12 @@ def test_memory_of_words_does_not_change_results(ranks_path, monkeypatch):
 def test_documents_round_trip(spark, ranks_path):
     rows = [(1, "Ça va, it's 10 ok\n\n", "clash"), (1, "Ça va, it's 10 ok\n\n", "clash"), (2, None, None), (None, "", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    got = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks_path), ranks_path)
+    got = byte_pairs.encode_documents(docs, ranks_path, decoded=True)
     assert got.columns == ["doc_id", "n_tokens", "ids", "decoded"]
     found = sorted(((r["doc_id"] or 0, r["n_tokens"] * 4 - len(r["ids"]), bytes(r["decoded"]).decode()) for r in got.collect()))
     assert found == [(0, 0, ""), (1, 0, rows[0][1]), (1, 0, rows[0][1]), (2, 0, "")]
     assert byte_pairs.encode_documents(docs.limit(0), ranks_path).count() == 0
+    stored = byte_pairs.encode_documents(docs, ranks_path)
+    assert stored.where(byte_pairs.decode_column(stored["ids"], ranks_path) == rows[0][1].encode()).count() == 2
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("encode(") == 1  # texts are encoded once, though their ids are used twice
+    assert plan.count("code(") == 1  # texts are encoded once, though their ids are used twice
