@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import finite_or_null
-from riskloom.operators.statistics import exact_quantiles, finite_view, pairwise_pearson, pearson_from_moments
+from riskloom.operators.statistics import REL_TOL, exact_quantiles, finite_view, pairwise_pearson, pearson_from_moments
 
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 _FLOATING = (T.DoubleType, T.FloatType)
@@ -333,9 +333,17 @@ def _corr_with(view: DataFrame, target: str, cols: Sequence[str]) -> dict:
             F.regr_sxx(y, x).alias(f"sxx{i}"),
             F.regr_syy(y, x).alias(f"syy{i}"),
             F.regr_sxy(y, x).alias(f"sxy{i}"),
+            F.regr_avgx(y, x).alias(f"mx{i}"),
+            F.regr_avgy(y, x).alias(f"my{i}"),
         ]
     row = view.agg(*aggs).first()
-    return {c: pearson_from_moments(row[f"n{i}"], row[f"sxx{i}"], row[f"syy{i}"], row[f"sxy{i}"]) for i, c in enumerate(cols)}
+
+    def spread(i: int, side: str) -> float | None:
+        """Squared deviations of one side; none where they are only the rounding of a constant."""
+        found, mean = row[f"s{side}{side}{i}"], row[f"m{side}{i}"]
+        return found if found is None or found > REL_TOL * (found + row[f"n{i}"] * mean**2) else 0.0
+
+    return {c: pearson_from_moments(row[f"n{i}"], spread(i, "x"), spread(i, "y"), row[f"sxy{i}"]) for i, c in enumerate(cols)}
 
 
 def approx_distinct_levels(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:

@@ -27,7 +27,7 @@ def finite_view(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 # Below this share of the raw sum of squares, what is left of it is rounding noise.
-_REL_TOL = 1e-12
+REL_TOL = 1e-12
 
 
 def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, str, int, float | None]]:
@@ -88,7 +88,7 @@ def pairwise_pearson(df: DataFrame, columns: Sequence[str]) -> list[tuple[str, s
             cyy = r["syy"] - r["sy"] ** 2 / n
             cxy = r["sxy"] - r["sx"] * r["sy"] / n
             # Cancellation leaves rounding noise where a side is constant over the pairs.
-            if cxx <= _REL_TOL * r["sxx"] or cyy <= _REL_TOL * r["syy"]:
+            if cxx <= REL_TOL * r["sxx"] or cyy <= REL_TOL * r["syy"]:
                 out.append((cols[i], cols[j], n, None))
                 continue
             out.append((cols[i], cols[j], n, pearson_from_moments(n, cxx, cyy, cxy)))

@@ -19,7 +19,7 @@ from riskloom.plans.dataset import build_labels
 from riskloom.schemas import LABEL, LABEL_INPUT_COLUMNS, LOAN_KEY, PROGRESS_LABEL
 from pyspark.sql.types import StructType
 
-from riskloom.session import materialize, read_if_written, scratch_path
+from riskloom.session import artifact_dir, materialize, read_if_written, scratch_path
 from riskloom.sources.delivery import (
     ORIGINATION_LAYOUT,
     PERFORMANCE_LAYOUT,
@@ -124,12 +124,14 @@ def ingest_performance(spark: SparkSession, root: str, base: DataFrame, lines: D
 
 
 def ingest_origination_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or scratch_path(spark, "loan_table")
+    """Apply the delivered origination files; those that an earlier call applied are not applied again."""
+    root = root or artifact_dir(spark, data_dir, "loan_table")
     return ingest_origination(spark, root, origination(spark, data_dir), origination_lines(spark, data_dir))
 
 
 def ingest_performance_delivery(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    root = root or scratch_path(spark, "monthly_table")
+    """Apply the delivered monthly files; those that an earlier call applied are not applied again."""
+    root = root or artifact_dir(spark, data_dir, "monthly_table")
     return ingest_performance(spark, root, performance(spark, data_dir), performance_lines(spark, data_dir))
 
 

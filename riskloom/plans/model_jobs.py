@@ -9,7 +9,6 @@ it from the artifact folder instead of repeating the search.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import math
 import os
@@ -27,7 +26,7 @@ from riskloom.operators.metrics import evaluate_scores, roc_auc
 from riskloom.plans.features import Preparation, fit_preparation
 from riskloom.plans.split_jobs import model_dataset
 from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, NUMERIC_FEATURES, ORIGINATION_FIELDS
-from riskloom.session import checkpoint_root, materialize, path_exists
+from riskloom.session import artifact_dir, materialize, path_exists
 from riskloom.sources.delivery import ORIGINATION_LAYOUT, annotate, valid_rows
 from riskloom.sources.tables import origination, origination_lines
 
@@ -209,29 +208,6 @@ def run_training(
     return SavedRun(p.preparation, model, out_dir), scores, minutes
 
 
-def _fingerprint(data_dir: str) -> str:
-    """Library version, data folder and, for local folders, each table's size and change time."""
-    from riskloom import __version__
-
-    parts = [__version__, os.path.abspath(data_dir)]
-    for table in ("loan_origination", "loan_performance", "origination_lines"):
-        path = os.path.join(data_dir, f"{table}.parquet")
-        if os.path.isfile(path):
-            parts.append(f"{table}:{os.path.getsize(path)}:{os.stat(path).st_mtime_ns}")
-        elif os.path.exists(path):
-            for root, _dirs, files in os.walk(path):
-                for f in sorted(files):
-                    st = os.stat(os.path.join(root, f))
-                    parts.append(f"{f}:{st.st_size}:{st.st_mtime_ns}")
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
-def artifact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Artifact folder of a run over one data folder; a new library version or
-    changed local input files give a new folder."""
-    return os.path.join(checkpoint_root(spark), "riskloom", "artifacts", _fingerprint(data_dir), name)
-
-
 def _complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, os.path.join(path, "summary", "_SUCCESS"))
 

@@ -65,10 +65,14 @@ def delinquency_by_reporting_year(perf: DataFrame) -> DataFrame:
     )
 
 
+def _months_late(status: Column) -> Column:
+    """Months past due of an all-digit status; one too long for a number counts as very late."""
+    return F.when(status.rlike("^[0-9]+$"), F.coalesce(status.try_cast("int"), F.lit(2**31 - 1)))
+
+
 def delinquency_bucket(status: str = STATUS) -> Column:
     """'current', '30', '60', '90+' from months delinquent; 'other' for non-numeric codes and null."""
-    s = F.col(status)
-    months = F.when(s.rlike("^[0-9]+$"), s.cast("int"))
+    months = _months_late(F.col(status))
     return (
         F.when(months == 0, "current").when(months == 1, "30").when(months == 2, "60")
         .when(months >= 3, "90+").otherwise("other")
@@ -85,7 +89,7 @@ def delinquency_roll_rates(perf: DataFrame) -> DataFrame:
     all moves out of from_bucket.
     """
     status = F.col(STATUS)
-    months = F.coalesce(F.when(status.rlike("^[0-9]+$"), status.cast("int")), F.lit(-1))
+    months = F.coalesce(_months_late(status), F.lit(-1))
     worst = F.max_by(status, F.when(status.isNotNull(), F.struct(status.rlike("[A-Za-z]"), months, status)))
     monthly = perf.groupBy(LOAN_KEY, PERIOD).agg(worst.alias("status"))
     w = Window.partitionBy(LOAN_KEY).orderBy(PERIOD)

@@ -8,6 +8,7 @@ create a private folder and register it.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -15,6 +16,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Scratch paths created by this process, so they can be released later.
@@ -62,6 +64,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def files_digest(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and change times of a table's files, in whatever store they lie."""
+    if not path_exists(spark, path):
+        return "-"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)  # contents are not read
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "{}:{}".format(*files.agg(F.count("path"), F.sum(mark)).first())
+
+
+def artifact_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Folder for what a job keeps between runs over one data folder.
+
+    A new library version or changed input files give a new folder.
+    """
+    from riskloom import __version__
+
+    tables = ("loan_origination", "loan_performance", "origination_lines", "performance_lines")
+    parts = [__version__, data_dir, *(files_digest(spark, os.path.join(data_dir, f"{table}.parquet")) for table in tables)]
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "riskloom", "artifacts", key, name)
+
+
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None if nothing has been written there yet; other failures are raised."""
     try:

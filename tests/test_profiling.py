@@ -171,3 +171,9 @@ def test_correlation_does_not_depend_on_other_columns(spark):
     for x, y, pairs, corr in pairwise_pearson(df, ["x", "y", "k"]):
         assert wide[(x, y)] == (pairs, pytest.approx(corr) if corr is not None else None)
     assert wide[("x", "k")] == (50, None)
+
+
+def test_imputing_a_constant_column_leaves_no_correlation(spark):
+    rows = [(0.1 if i % 3 else None, float(i)) for i in range(50)]
+    got = profiling.imputation_shift(spark.createDataFrame(rows, "flat double, target double"), "target", ["flat", "target"]).collect()
+    assert [tuple(r) for r in got] == [("flat", None, None, None)]

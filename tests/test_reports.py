@@ -17,6 +17,12 @@ def test_restated_months_compare_as_numbers(spark):
     assert got == [("current", "90+", 1, 1.0)]
 
 
+def test_a_status_too_long_for_a_number_is_very_late(spark):
+    rows = [("a", 202001, "0", None, 1, None, None), ("a", 202002, "123456789012", None, 2, None, None)]
+    got = [tuple(r) for r in reports.delinquency_roll_rates(spark.createDataFrame(rows, PANEL)).collect()]
+    assert got == [("current", "90+", 1, 1.0)]
+
+
 def test_vintage_curve_has_every_age(spark):
     rows = [("a", 202001, "9", None, 1, None, None), ("b", 202004, "0", None, 3, None, None)]
     loans = spark.createDataFrame([("a", 201912), ("b", 201901)], "loan_sequence_number string, first_payment_date int")
@@ -38,3 +44,8 @@ def test_a_repeated_delivery_is_quarantined_once(spark, small_dir, tmp_path):
         delivery_jobs.ingest_performance(spark, root, performance(spark, small_dir), performance_lines(spark, small_dir))
         sizes.append(spark.read.parquet(f"{root}/_quarantine").count())
     assert sizes[0] == sizes[1] > 0
+
+
+def test_a_delivery_job_applies_each_file_once(spark, small_dir):
+    first, again = (delivery_jobs.ingest_performance_delivery(spark, small_dir).inputFiles() for _ in range(2))
+    assert sorted(first) == sorted(again)
