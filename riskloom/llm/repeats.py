@@ -17,6 +17,7 @@ one task can hold; their strings are counted one by one, by digest.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import let
 from riskloom.llm.batches import slices_by_bytes
-from riskloom.session import materialize
+from riskloom.session import materialize, scratch_path
 
 _CHUNK_BYTES = 1 << 20
 #: Different ranges of one anchor that are compared in one task.
@@ -331,6 +332,16 @@ def _compare_ranges(rows: pa.Table, length: int, keep_first: bool) -> Iterator[p
         )
 
 
+def _stored_by_key(texts: DataFrame) -> DataFrame:
+    """The texts as a table in buckets by ``key``: they are shuffled once, and joins by key leave them where they are."""
+    spark = texts.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = scratch_path(spark, "repeat-texts")
+    name = os.path.basename(path).replace("-", "_")
+    texts.repartition(buckets, "key").write.bucketBy(buckets, "key").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True, seed: int = 50) -> DataFrame:
     """Remove repeated passages from all texts: ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
@@ -345,12 +356,12 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(
+    texts = _stored_by_key(docs.select(
         F.xxhash64("doc_id", text).alias("key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
         F.col("doc_id").isNull().alias("unnamed"),
         text.alias("text"),
-    )
+    ))
     ranges = materialize(_settle(_ranges(texts, length, seed), keep_first), "repeat-ranges")
     settled = ranges.where("settled = 1").select("key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     compared = _compare(texts, ranges.where("settled = 0"), length, keep_first)
