@@ -50,17 +50,19 @@ def reference_texts(
     """A bounded reference text for each language label.
 
     Takes the ``docs_per_language`` labelled documents with the smallest
-    hashed ids of each language, held-out ones aside, and up to
-    ``chars_per_document`` characters of each.  Rows without a label or text
+    hashed ids of each language, held-out ones aside, and an excerpt of up to
+    ``chars_per_document`` characters from anywhere in each.  Rows without a label or text
     are never used.  The result is bounded by the number of languages.
     """
     labelled = docs.select("doc_id", "lang", "text").where(
         F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out()
     )
     first = Window.partitionBy("lang").orderBy("order", "excerpt")
+    places = F.greatest(F.length("text") - chars_per_document, F.lit(0)) + 1
+    begin = F.pmod(F.xxhash64("doc_id", F.lit("excerpt")), places).cast("int") + 1
     rows = (
         labelled.select(
-            "lang", F.xxhash64("doc_id").alias("order"), F.substring("text", 1, chars_per_document).alias("excerpt")
+            "lang", F.xxhash64("doc_id").alias("order"), F.substring("text", begin, F.lit(chars_per_document)).alias("excerpt")
         )
         .withColumn("rank", F.row_number().over(first))
         .where(F.col("rank") <= docs_per_language)
@@ -237,8 +239,13 @@ def identify_languages(docs: DataFrame, references: dict[str, str] | None = None
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """Keep the documents whose language can be told, with all their columns."""
-    if docs.isEmpty():
-        return docs
-    language = language_column(F.col("text"), reference_texts(docs))
-    return docs.where(language["lang_pred"] != UNDETERMINED)
+    """Drop documents whose language cannot be told, and fill ``lang`` where it is null.
+
+    Those are null texts and texts without a letter.  If no document is
+    labelled there is nothing to compare with: all others stay, unlabelled.
+    """
+    references = reference_texts(docs)
+    if not references:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = docs.withColumn("__told", language_column(F.col("text"), references)["lang_pred"]).where(F.col("__told") != UNDETERMINED)
+    return told.withColumn("lang", F.coalesce("lang", "__told")).drop("__told")

@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from riskloom.llm.batches import slices_by_bytes
 
@@ -28,6 +29,8 @@ _PART_CHARS = 1 << 16
 #: How byte-level BPE splits text into words before merging.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _WORD_START = re.compile(r" (?=\S)")
+#: White space that is too long for the fast encoder's stack.
+_LONG_SPACE = re.compile(r"\s{100000}")
 
 _PRINTED_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 #: The character that stands for each byte in the vocabulary: itself if printable, else one from U+0100 on.
@@ -59,6 +62,17 @@ def safe_parts(text: str, chars: int = _PART_CHARS) -> Iterator[str]:
 
 
 _ENCODERS: dict[str, tiktoken.Encoding] = {}
+_TOKENIZERS: dict[str, Tokenizer] = {}
+
+
+def _count_part(part: str, tokenizer_path: str) -> int:
+    if not _LONG_SPACE.search(part):
+        if tokenizer_path not in _ENCODERS:
+            _ENCODERS[tokenizer_path] = load_encoder(tokenizer_path)
+        return len(_ENCODERS[tokenizer_path].encode(part, allowed_special="all"))
+    if tokenizer_path not in _TOKENIZERS:
+        _TOKENIZERS[tokenizer_path] = Tokenizer.from_file(tokenizer_path)
+    return len(_TOKENIZERS[tokenizer_path].encode(part, add_special_tokens=False))
 
 
 def token_count_column(text: Column, tokenizer_path: str) -> Column:
@@ -66,14 +80,11 @@ def token_count_column(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("long")
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if tokenizer_path not in _ENCODERS:
-            _ENCODERS[tokenizer_path] = load_encoder(tokenizer_path)
-        encode = _ENCODERS[tokenizer_path].encode
         for column in columns:
             counts: list[int] = []
             for start, stop in slices_by_bytes(column, _BATCH_BYTES):
                 for text in column[start:stop].to_pylist():
-                    counts.append(sum(len(encode(part, allowed_special="all")) for part in safe_parts(text or "")))
+                    counts.append(sum(_count_part(part, tokenizer_path) for part in safe_parts(text or "")))
             yield pa.array(counts, pa.int64())
 
     return count(text)

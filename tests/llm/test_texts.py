@@ -46,6 +46,13 @@ def test_token_counts_match_the_tokenizer(spark, small_dir):
     assert sum(len(reference.encode(p, add_special_tokens=False)) for p in token_counts.safe_parts(long, 50)) == len(reference.encode(long, add_special_tokens=False))
 
 
+def test_very_long_white_space_is_counted(spark):
+    path, reference = tokenizer("byte_bpe_50k.json")
+    text = "some words" + " " * 1_200_000 + "and more"
+    [row] = token_counts.count_tokens(spark.createDataFrame([(1, text)], "doc_id long, text string"), path).collect()
+    assert row["n_tokens"] == len(reference.encode(text, add_special_tokens=False))
+
+
 def test_packing_keeps_every_token_once(spark, small_dir):
     path, reference = tokenizer("word_bpe_49k.json")
     docs = odd_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"]).select((-1 - packing.F.col("doc_id")).alias("doc_id"), "text")
@@ -242,3 +249,12 @@ def test_chat_texts_cannot_forge_turns(spark):
     assert [tuple(t) for t in got[2]["turns"]] == [("assistant", "bc"), ("user", "yz")] and got[2]["loss"] == "bc"
     digest = {r["conv_id"]: r["loss_sha256"] for r in chat.conversation_digests(frame).collect()}
     assert digest[2] == hashlib.sha256(b"bc").hexdigest()
+
+
+def test_unlabelled_documents_stay_and_languages_are_filled_in(spark):
+    rows = [(1, "ein kurzer Satz auf Deutsch mit einigen Wörtern", None), (2, "12 34", None), (3, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language_id.drop_unidentified(docs).collect()] == [rows[0]]
+    labelled = spark.createDataFrame([(i, "the words of this text are english words", "en") for i in range(10, 20)], docs.schema)
+    kept = language_id.drop_unidentified(docs.unionByName(labelled))
+    assert kept.columns == docs.columns and {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: "en" for i in (1, *range(10, 20))}
