@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions import finite_or_null
 from riskloom.operators.statistics import REL_TOL, exact_quantiles, finite_view, pairwise_pearson, pearson_from_moments
+from riskloom.session import materialize
 
 _NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType)
 _FLOATING = (T.DoubleType, T.FloatType)
@@ -248,31 +250,23 @@ def period_rollup(df: DataFrame, period: str, name: str = "year", count_name: st
 def missingness_dependence(df: DataFrame) -> DataFrame:
     """Yates-corrected chi-square on the missing indicators of every pair of columns with missing values.
 
-    One aggregate counts the missing rows per column and per pair; the 2x2
-    tables follow from those counts.
+    Rows are counted by the set of columns missing in them, and pairs from
+    those sets: one pass over the table, and one expression per column in it.
     """
-    spark = df.sparkSession
-    prof = {r["column_name"]: r["missing"] for r in null_profile(df).collect()}
-    cands = [c for c in df.columns if prof[c] > 0]
-    schema = "column_1 string, column_2 string, statistic double, dependent boolean"
-    pairs = [(i, j) for i in range(len(cands)) for j in range(i + 1, len(cands))]
-    if not pairs:
-        return spark.createDataFrame([], schema)
-    miss = {c: _missing(df, c) for c in cands}
-    row = df.agg(
-        F.count(F.lit(1)).alias("__n"),
-        *[F.count_if(miss[cands[i]] & miss[cands[j]]).alias(f"a{i}_{j}") for i, j in pairs],
-    ).first()
-    n = row["__n"]
+    patterns = df.groupBy(F.array_compact(F.array(*[F.when(_missing(df, c), i) for i, c in enumerate(df.columns)])).alias("columns")).count()
+    patterns = materialize(patterns, "missing_patterns")
+    one = F.explode("columns").alias("i")
+    singles = {r["i"]: r["n"] for r in patterns.select(one, "count").groupBy("i").agg(F.sum("count").alias("n")).collect()}
+    both = patterns.select(one, "columns", "count").select("i", F.explode("columns").alias("j"), "count").filter("i < j")
+    pairs = {(r["i"], r["j"]): r["n"] for r in both.groupBy("i", "j").agg(F.sum("count").alias("n")).collect()}
+    n = patterns.agg(F.sum("count")).first()[0]
     out = []
-    for i, j in pairs:
-        a = row[f"a{i}_{j}"]
-        b = prof[cands[i]] - a
-        c = prof[cands[j]] - a
-        d = n - a - b - c
-        stat = yates_chi2(a, b, c, d)
-        out.append((cands[i], cands[j], stat, stat > CHI2_1DF_CRITICAL_05))
-    return spark.createDataFrame(out, schema)
+    for i, j in combinations(sorted(singles), 2):
+        a = pairs.get((i, j), 0)
+        b, c = singles[i] - a, singles[j] - a
+        stat = yates_chi2(a, b, c, n - a - b - c)
+        out.append((df.columns[i], df.columns[j], stat, stat > CHI2_1DF_CRITICAL_05))
+    return df.sparkSession.createDataFrame(out, "column_1 string, column_2 string, statistic double, dependent boolean")
 
 
 def yates_chi2(a: int, b: int, c: int, d: int) -> float:

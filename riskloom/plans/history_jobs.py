@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import histories
+from riskloom.operators import early_warning, histories
 from riskloom.schemas import LOAN_KEY, PERIOD, STATUS, ZB_CODE
 from riskloom.sources.tables import origination, performance
 
@@ -32,6 +32,16 @@ def early_payment_default(spark: SparkSession, data_dir: str) -> DataFrame:
     return histories.early_payment_default(origination(spark, data_dir), performance(spark, data_dir, [LOAN_KEY, PERIOD, STATUS]))
 
 
+def early_warning_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    perf = performance(spark, data_dir, [*_STATE_INPUTS, "current_actual_upb"])
+    return early_warning.early_warning_scores(origination(spark, data_dir), perf)
+
+
+def expected_credit_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    perf = performance(spark, data_dir, [*_STATE_INPUTS, "current_actual_upb", "actual_loss", "zero_balance_removal_upb"])
+    return early_warning.expected_credit_loss(origination(spark, data_dir), perf)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 MONTHLY_STATES_SQL = """

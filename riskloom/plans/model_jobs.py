@@ -15,12 +15,14 @@ import os
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import training as T
 from riskloom.operators.cleaning import cast_types, categorical_sentinels, numeric_sentinels
 from riskloom.operators.drift import band_profile, stability_index
+from riskloom.operators.explanations import explain_scores, model_leaves
 from riskloom.operators.ingest import latest_lines
 from riskloom.operators.metrics import evaluate_scores, roc_auc
 from riskloom.plans.features import Preparation, fit_preparation
@@ -164,6 +166,13 @@ class SavedRun:
         data = T.assemble(wide, self.preparation.features, keep=[c for c in keep if c in wide.columns])
         return T.score(self.model, data, [c for c in keep if c in wide.columns])
 
+    def explain(self, loans: DataFrame) -> DataFrame:
+        """What every feature adds to each loan's log-odds of default, largest first."""
+        data = T.assemble(self.preparation.transform(loans), self.preparation.features, keep=[LOAN_KEY])
+        scored = T.score(self.model, data, [LOAN_KEY, vector_to_array(T.FEATURES).alias("x")])
+        leaves = model_leaves(loans.sparkSession, os.path.join(self.path, "model"))
+        return explain_scores(scored, LOAN_KEY, self.preparation.features, leaves)
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SavedRun":
         return cls(
@@ -326,6 +335,11 @@ def score_new_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.score(delivered_loans(origination_lines(spark, data_dir)), [LOAN_KEY])
 
 
+def explain_loan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, _ = saved_default_run(spark, data_dir)
+    return run.explain(delivered_loans(origination_lines(spark, data_dir)))
+
+
 def monitor_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stability index of every model feature: newly delivered loans against the train rows."""
 

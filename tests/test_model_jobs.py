@@ -52,6 +52,17 @@ def test_new_deliveries_score_with_unseen_levels(spark, mid_dir, saved):
     assert a.filter(F.col("score").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
 
 
+def test_reasons_for_new_loans_add_up(spark, mid_dir, saved):
+    _, run, _, _, _ = saved
+    loans = M.delivered_loans(origination_lines(spark, mid_dir))
+    reasons = run.explain(loans)
+    assert reasons.columns == ["loan_sequence_number", "feature", "score", "base", "contribution", "rank"]
+    sums = reasons.groupBy("loan_sequence_number", "score", "base").agg(F.sum("contribution").alias("added"), F.count("*").alias("n"))
+    assert sums.count() == loans.count() and sums.filter(F.col("n") != len(run.preparation.features)).count() == 0
+    assert sums.filter(F.abs(F.col("base") + F.col("added") - F.ln(F.col("score") / (1 - F.col("score")))) > 1e-6).count() == 0
+    assert sums.join(run.score(loans), ["loan_sequence_number", "score"]).count() == loans.count()
+
+
 def test_compare_variants_small_search(spark, mid_dir, tmp_path):
     from riskloom.plans.dataset import build_labels
     from riskloom.plans.dataset import build_model_dataset as assemble
