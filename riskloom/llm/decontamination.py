@@ -9,23 +9,29 @@ How rare an n-gram is follows from its words' frequencies in the benchmark.
 Frequencies in the corpus would make the passages that leaked most look common.
 
 The benchmark is a stated query set.  It is broadcast in blocks of bounded
-size, and every document is held against every block.
+size, one pass over the documents for each block, so that a task holds the
+index of one block however large the benchmark is.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.llm.batches import slices_by_bytes
+from riskloom.session import materialize
 
 _CHUNK_BYTES = 1 << 20
+#: Text of the benchmark that a task holds at once.
+_BLOCK_BYTES = 16 << 20
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 #: Lower-cases A-Z and turns ASCII punctuation and control characters into spaces.
@@ -61,16 +67,16 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 class Benchmark:
     """Test items with an index of their rare n-grams."""
 
-    def __init__(self, items: list[tuple[int, str]], seed_words: int, seed_bits: float, min_score: float):
+    def __init__(self, items: list[tuple[int, str]], counts: dict[bytes, int], total: int, seed_words: int, seed_bits: float, min_score: float):
+        """``counts`` tells how often each word of the items occurs among the ``total`` words of the whole benchmark."""
         self._size, self._min_score = seed_words, min_score
         texts = [(item_id, plain_words(text.encode())) for item_id, text in items]
-        counts = Counter(word for _, words in texts for word in words)
-        bits = {word: math.log2(counts.total() / n) for word, n in counts.items()}
+        bits = {word: math.log2(total / n) for word, n in counts.items()}
         self._numbers = {word: i for i, word in enumerate(counts)}
         self._items = [(item_id, self._number(words)) for item_id, words in texts]
         self._seeds: dict[tuple, list[tuple[int, int]]] = defaultdict(list)
         # A small benchmark cannot show a word to be rarer than once among all its words.
-        least = min(seed_bits, 0.8 * seed_words * math.log2(max(2, counts.total())))
+        least = min(seed_bits, 0.8 * seed_words * math.log2(max(2, total)))
         for i, (_, words) in enumerate(texts):
             grams = [*self._grams(words)]
             rarity = [sum(map(bits.__getitem__, gram)) for gram in grams]
@@ -110,7 +116,7 @@ class Benchmark:
                 # Aligned backwards from its end, the passage ends where it starts.
                 _, length = align(wanted[::-1], numbers[best[1] : best[2]][::-1])
                 found.append((item_id, share, best[2] - length, best[2] - 1))
-        return sorted(found)
+        return sorted(found, key=lambda leak: (leak[0] is None, leak[0] or 0, leak[1:]))
 
 
 def _merged(starts: list[int], slack: int, length: int) -> Iterator[tuple[int, int]]:
@@ -124,30 +130,37 @@ def _merged(starts: list[int], slack: int, length: int) -> Iterator[tuple[int, i
     yield first, last
 
 
-def leaks_column(
-    text: Column,
-    benchmark: DataFrame,
-    min_score: float = 0.5,
-    seed_words: int = 3,
-    seed_bits: float = 24.0,
-    block_bytes: int = 16 << 20,
-) -> Column:
-    """The benchmark items that a text holds, as an array of structs."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull())
+def leaks_columns(text: Column, benchmark: DataFrame, min_score: float, block_bytes: int, seed_words: int = 3, seed_bits: float = 24.0) -> list[Column]:
+    """The benchmark items that a text holds, as one array of structs for each block of the benchmark.
+
+    Words are counted over the whole benchmark, so an item has the same seeds
+    in whatever block it lies.
+    """
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
+    items = materialize(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))), "benchmark_items")
+    words = items.select("block", F.explode(_words("text")).alias("word")).groupBy("word").agg(F.count("word").alias("n"), F.collect_set("block").alias("blocks"))
+    words = materialize(words, "benchmark_words")
+    total = words.agg(F.sum("n")).first()[0] or 0
     columns = []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct().collect()
-        sent = items.sparkSession.sparkContext.broadcast(sorted((tuple(r) for r in rows), key=repr))
+        rows = sorted(((r["item_id"], r["text"]) for r in items.where(F.col("block") == block).collect()), key=repr)
+        counts = {bytes(r["word"]): r["n"] for r in words.where(F.array_contains("blocks", F.lit(block).cast("long"))).collect()}
+        sent = items.sparkSession.sparkContext.broadcast((rows, counts, total))
         columns.append(_block_column(text, sent, (seed_words, seed_bits, min_score)))
-    return F.array_sort(F.concat(*columns)) if len(columns) > 1 else columns[0]
+    return columns
+
+
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
+def _words(texts: pa.Array) -> pa.Array:
+    return pa.array([plain_words(text) for text in texts.cast(pa.binary()).to_pylist()], pa.list_(pa.binary()))
 
 
 def _block_column(text: Column, items, settings: tuple) -> Column:
     @F.arrow_udf(LEAKS_TYPE)
     def leaks(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = Benchmark(items.value, *settings)
+        index = Benchmark(*items.value, *settings)
         for column in columns:
             found: list[list[dict]] = []
             for start, stop in slices_by_bytes(column, _CHUNK_BYTES):
@@ -159,7 +172,7 @@ def _block_column(text: Column, items, settings: tuple) -> Column:
     return leaks(text)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Documents that hold benchmark passages: ``doc_id, item_id, score, first_word, last_word``.
 
     One row per document and item found in it.  ``score`` is the alignment
@@ -171,10 +184,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     repeat a document are reported each on their own, items that repeat an id
     and text once.  Other columns are ignored.
     """
-    found = docs.select("doc_id", F.explode(leaks_column(F.col("text"), benchmark, min_score)).alias("leak"))
-    return found.select("doc_id", "leak.*")
+    columns = leaks_columns(F.col("text"), benchmark, min_score, block_bytes)
+    passes = [docs.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*") for leaks in columns]
+    return reduce(DataFrame.unionByName, passes)
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, block_bytes: int = _BLOCK_BYTES) -> DataFrame:
     """Keep the documents that hold no benchmark passage, with all their columns."""
-    return docs.where(F.size(leaks_column(F.col("text"), benchmark, min_score)) == 0)
+    first, *more = leaks_columns(F.col("text"), benchmark, min_score, block_bytes)
+    kept = docs.where(F.size(first) == 0)
+    for leaks in more:
+        kept = materialize(kept, "not_leaking").where(F.size(leaks) == 0)
+    return kept

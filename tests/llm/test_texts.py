@@ -124,6 +124,35 @@ def test_leaks_survive_edits(spark):
     kept = decontamination.drop_leaking(docs, benchmark)
     assert {r["doc_id"] for r in kept.collect()} == {2, 3, 8, 9} and kept.columns == docs.columns
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+    # In many small blocks the benchmark finds the same, and so do items without an id.
+    in_blocks = decontamination.find_leaks(docs, benchmark, block_bytes=300)
+    assert {tuple(r) for r in in_blocks.collect()} == {tuple(r) for r in found.values()}
+    assert {r["doc_id"] for r in decontamination.drop_leaking(docs, benchmark, block_bytes=300).collect()} == {2, 3, 8, 9}
+    nameless = benchmark.selectExpr("nullif(item_id, 3) as item_id", "text").union(benchmark)
+    assert sorted(map(repr, {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, nameless).collect()})) == ["(0, 0)", "(1, 1)", "(4, 3)", "(4, None)"]
+
+
+def test_alignment_against_full_table():
+    rng = random.Random(8)
+    for _ in range(60):
+        item, passage = ([rng.randrange(5) for _ in range(rng.randrange(1, 12))] for _ in range(2))
+        table = [[0] * (len(passage) + 1) for _ in range(len(item) + 1)]
+        for i, a in enumerate(item, 1):
+            for j, b in enumerate(passage, 1):
+                table[i][j] = max(0, table[i - 1][j - 1] + (2 if a == b else -1), table[i - 1][j] - 1, table[i][j - 1] - 1)
+        best = max(map(max, table))
+        score, end = decontamination.align(np.array(item), np.array(passage))
+        assert score == best and (not best or any(row[end] == best for row in table))
+
+
+@pytest.mark.parametrize("every, caught", [(8, 1.0), (5, 1.0), (4, 0.9)])
+def test_leaks_with_each_nth_word_changed(spark, every, caught):
+    rng = random.Random(every)
+    items = [["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40)] for _ in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(w if k % every else "changed" for k, w in enumerate(t)), None, None) for i, t in enumerate(items)], DOCS)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {tuple(r)[:2] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert len(found) >= caught * len(items) and all(doc == item for doc, item in found)
 
 
 def slow_spans(text: str) -> list[tuple]:
