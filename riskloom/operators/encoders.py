@@ -13,11 +13,12 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.lookup import lookup_columns
 from riskloom.schemas import CATEGORICAL_FEATURES, FLAG, LABEL, LOAN_KEY, TIME_KEY
+from riskloom.session import materialize
 
 
 def _long_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +46,10 @@ class OrdinalEncoding:
     suffix: str = "_ord_enc"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        defaults = {c: F.lit(self.sizes.get(c, 0)).cast("int") for c in self.columns}
-        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults)
+        return encode(df, [self])
+
+    def defaults(self) -> dict[str, Column]:
+        return {c: F.lit(self.sizes.get(c, 0)).cast("int") for c in self.columns}
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))
@@ -68,8 +71,6 @@ def fit_ordinal(train: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES,
     order = F.col("count").desc() if rare_high else F.col("count").asc()
     w = Window.partitionBy("column").orderBy(order, F.col("level").asc())
     levels = counts.withColumn("code", (F.row_number().over(w) - 1).cast("int")).select("column", "level", "code")
-    from riskloom.session import materialize
-
     levels = materialize(levels, "ordinal_levels")
     sizes = {r["column"]: int(r["k"]) for r in levels.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
     return OrdinalEncoding(list(columns), levels, {c: sizes.get(c, 0) for c in columns})
@@ -88,8 +89,10 @@ class TargetEncoding:
     suffix: str = "_enc"
 
     def transform(self, df: DataFrame) -> DataFrame:
-        defaults = {c: F.lit(self.prior).cast("double") for c in self.columns}
-        return lookup_columns(df, self.levels, self.columns, self.suffix, defaults)
+        return encode(df, [self])
+
+    def defaults(self) -> dict[str, Column]:
+        return {c: F.lit(self.prior).cast("double") for c in self.columns}
 
     def save(self, path: str) -> None:
         self.levels.write.mode("overwrite").parquet(os.path.join(path, "levels"))
@@ -153,12 +156,19 @@ def fit_target(
         s = F.col("s")
     prior_term = F.lit(None).cast("double") if prior is None else F.lit(a * prior)
     code = (s + prior_term) / (m.cast("double") + F.lit(a))
-    from riskloom.session import materialize
-
     levels = materialize(stats.select("column", "level", code.alias("code")), "target_levels")
     return TargetEncoding(list(columns), levels, prior)
 
 
+def encode(df: DataFrame, encodings: Sequence[OrdinalEncoding | TargetEncoding]) -> DataFrame:
+    """Add the codes of several encodings of the same columns, with one join for each column."""
+    first, *more = [e.levels.withColumnRenamed("code", e.suffix) for e in encodings]
+    for levels in more:
+        first = first.join(levels, ["column", "level"], "full")
+    levels = materialize(first, "levels") if more else first
+    return lookup_columns(df, levels, encodings[0].columns, {e.suffix: e.defaults() for e in encodings})
+
+
 # ---------------------------------------------------------------- one-hot
 
 
@@ -202,8 +212,6 @@ class OneHotEncoding:
 
 def fit_one_hot(train: DataFrame, columns: Sequence[str], sep: str = "__") -> OneHotEncoding:
     """Distinct non-null train levels per column, and a missing indicator for each column."""
-    from riskloom.session import materialize
-
     missing = train.sparkSession.createDataFrame([(c, None) for c in columns], "column string, level string")
     found = _long_levels(train, columns).filter(F.col("level").isNotNull()).distinct()
     return OneHotEncoding(list(columns), materialize(found.unionByName(missing), "one_hot_levels"), sep)

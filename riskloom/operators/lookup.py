@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup_columns(
-    df: DataFrame, levels: DataFrame, columns: list[str], suffix: str, defaults: dict[str, Column]
-) -> DataFrame:
-    """Add ``<c><suffix>`` for each column from a long (column, level, code) table.
+def lookup_columns(df: DataFrame, levels: DataFrame, columns: list[str], defaults: dict[str, dict[str, Column]]) -> DataFrame:
+    """Add ``<c><suffix>`` for each column and suffix from a (column, level, <suffix>...) table.
 
-    A value that is null or not in the table gets the column's default.
+    ``defaults`` gives, for each suffix, the columns' codes for values that are
+    null or not in the table.  All codes of a column come from one join.
     """
     out = df
     for i, c in enumerate(columns):
-        side = levels.filter(F.col("column") == c).select(F.col("level").alias(f"__level{i}"), F.col("code").alias(f"__code{i}"))
+        codes = [F.col(f"`{suffix}`").alias(f"__code{i}{suffix}") for suffix in defaults]
+        side = levels.filter(F.col("column") == c).select(F.col("level").alias(f"__level{i}"), *codes)
         out = out.join(side, F.col(c) == F.col(f"__level{i}"), "left")
-    codes = [F.coalesce(f"__code{i}", defaults[c]).alias(c + suffix) for i, c in enumerate(columns)]
-    return out.select(*df.columns, *codes)
+    found = [
+        F.coalesce(F.col(f"`__code{i}{suffix}`"), default[c]).alias(c + suffix)
+        for suffix, default in defaults.items()
+        for i, c in enumerate(columns)
+    ]
+    return out.select(*df.columns, *found)

@@ -29,6 +29,7 @@ from riskloom.operators.cleaning import (
 from riskloom.operators.encoders import (
     OrdinalEncoding,
     TargetEncoding,
+    encode,
     fit_ordinal,
     fit_target,
     train_rows,
@@ -95,8 +96,7 @@ class Preparation:
         out = clean(df)
         if self.derived:
             out = out.join(derive_calendar_features(out), LOAN_KEY)
-        out = self.ordinal.transform(out)
-        out = self.target.transform(out)
+        out = encode(out, [self.ordinal, self.target])
         scaled = dict(self.scaler.expressions())
         keep = [c for c in keep if c in out.columns]
         return out.select(*keep, *[scaled[c].alias(c) for c in self.features])
@@ -147,7 +147,7 @@ def fit_preparation(dataset: DataFrame, derived: bool = False, only: Sequence[st
     train = materialize(train_rows(cleaned), "prep_train")
     ordinal = fit_ordinal(train)
     target = fit_target(train)
-    encoded = target.transform(ordinal.transform(train))
+    encoded = encode(train, [ordinal, target])
     cands = list(only) if only else candidate_features(derived)
     encoded = materialize(encoded.select(*[c for c in encoded.columns if c in cands or c in NEVER_FEATURES]), "prep_encoded")
     ff = fit_feature_filter(encoded, cands)
