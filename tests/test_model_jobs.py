@@ -88,3 +88,9 @@ def test_persist_and_reload_job_with_saved_run(spark, mid_dir, saved, monkeypatc
     assert out.columns == ["loan_sequence_number", "flag", "score_saved", "score_reloaded"]
     assert out.count() == model_dataset(spark, mid_dir).count()
     assert out.filter(F.col("score_saved") != F.col("score_reloaded")).count() == 0
+
+
+def test_training_rows_spread_over_all_cores():
+    from riskloom.plans.model_jobs import partitions_for
+
+    assert [partitions_for(n, 12) for n in (0, 9_000, 60_000, 900_000, 30_000_000)] == [1, 1, 6, 12, 30]
