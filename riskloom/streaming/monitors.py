@@ -14,6 +14,9 @@ from riskloom.functions import default_event, month_start
 from riskloom.schemas import LOAN_KEY, PERIOD, STATUS, ZB_CODE
 from riskloom.streaming.sinks import latest_per_key, latest_snapshot, read_log, write_batch
 
+#: Values of a reporting month (year and month, as 201407) that share a row of bits: half a hundred hold a year.
+_MONTHS = 50
+
 
 def _start(frame: DataFrame, mode: str, root: str, checkpoint: str, trigger: dict | None):
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -33,16 +36,22 @@ def start_monthly_counts(source: DataFrame, root: str, checkpoint: str, trigger:
 
 
 def start_monthly_loans(source: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
-    """Distinct loans per reporting month: streaming de-duplication on (month, loan), then a count."""
-    loans = source.select(PERIOD, LOAN_KEY).dropDuplicates([PERIOD, LOAN_KEY]).groupBy(PERIOD).agg(
-        F.count(F.lit(1)).alias("loans")
+    """Months reported by each loan, one bit a month, so that the state grows by a row per loan and year."""
+    months = source.groupBy(LOAN_KEY, F.floor(F.col(PERIOD) / _MONTHS).alias("span")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(pmod({PERIOD}, {_MONTHS})))")).alias("months")
     )
-    return _start(loans, "complete", root, checkpoint, trigger)
+    return _start(months, "update", root, checkpoint, trigger)
 
 
 def monthly_default_counts(spark: SparkSession, counts_root: str, loans_root: str) -> DataFrame:
-    counts, loans = latest_snapshot(spark, counts_root), latest_snapshot(spark, loans_root)
-    return counts.join(loans, PERIOD, "left").select(PERIOD, "rows", "default_rows", "loans")
+    """Rows, default-event rows and distinct loans per month, as of the last batch."""
+    # A later batch repeats a loan's earlier months.
+    months = read_log(spark, loans_root).groupBy(LOAN_KEY, "span").agg(F.bit_or("months").alias("months"))
+    reported = F.filter(F.sequence(F.lit(0), F.lit(_MONTHS - 1)), lambda i: F.getbit("months", i) == 1)
+    loans = months.select("span", F.explode(reported).alias("month")).groupBy(
+        (F.col("span") * _MONTHS + F.col("month")).cast("int").alias(PERIOD)
+    ).agg(F.count(F.lit(1)).alias("loans"))
+    return latest_snapshot(spark, counts_root).join(loans, PERIOD, "left").select(PERIOD, "rows", "default_rows", "loans")
 
 
 def start_latest_status(source: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):

@@ -42,3 +42,17 @@ def test_watermarked_counts_hold_the_last_month_in_any_time_zone(spark, tmp_path
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == {202401: (2, 1), 202402: (1, 1), 202403: (1, 0)}
+
+
+def test_months_of_a_loan_share_state(spark, tmp_path):
+    rows = [(loan, year * 100 + month, "3" if loan == "A" else "0", None) for loan in ("A", "B", None) for year in (2023, 2024) for month in range(1, 13)]
+    rows += [("A", 202301, "0", None), ("C", 202412, "0", None), ("C", -7, "0", None)]
+    frame = spark.createDataFrame(rows, "loan_sequence_number string, monthly_reporting_period int, current_loan_delinquency_status string, zero_balance_code string")
+    source, counts, loans = _land(spark, frame, str(tmp_path / "landing"), 3), str(tmp_path / "counts"), str(tmp_path / "loans")
+    monitors.start_monthly_counts(source, counts, str(tmp_path / "ckpt1")).awaitTermination()
+    query = monitors.start_monthly_loans(source, loans, str(tmp_path / "ckpt2"))
+    query.awaitTermination()
+    got = {r[0]: (r["rows"], r["loans"]) for r in monitors.monthly_default_counts(spark, counts, loans).collect()}
+    want = {year * 100 + month: (3, 3) for year in (2023, 2024) for month in range(1, 13)}
+    assert got == want | {202301: (4, 3), 202412: (4, 4), -7: (1, 1)}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 8  # a loan and year each, not a loan and month
