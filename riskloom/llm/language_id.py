@@ -202,7 +202,12 @@ def _parser(references: dict[str, str]) -> CrossParser:
 
 
 def language_column(text: Column, references: dict[str, str]) -> Column:
-    """``struct<lang_pred string, score double>`` for a text column."""
+    """``struct<lang_pred string, score double>`` for a text column.
+
+    Every text is parsed once, also where rows are filtered by the result: for
+    a function marked as deterministic Spark copies the call into the filter,
+    which takes twice the time and twice the worker processes.
+    """
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -219,7 +224,7 @@ def language_column(text: Column, references: dict[str, str]) -> Column:
                 [pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"]
             )
 
-    return identify(text)
+    return identify.asNondeterministic()(text)
 
 
 def identify_languages(docs: DataFrame, references: dict[str, str] | None = None) -> DataFrame:

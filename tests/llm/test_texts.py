@@ -287,3 +287,9 @@ def test_unlabelled_documents_stay_and_languages_are_filled_in(spark):
     labelled = spark.createDataFrame([(i, "the words of this text are english words", "en") for i in range(10, 20)], docs.schema)
     kept = language_id.drop_unidentified(docs.unionByName(labelled))
     assert kept.columns == docs.columns and {r["doc_id"]: r["lang"] for r in kept.collect()} == {i: "en" for i in (1, *range(10, 20))}
+
+
+def test_texts_are_parsed_once_where_rows_are_filtered_by_language(spark, capsys):
+    docs = spark.createDataFrame([(i, "en", f"some words of text number {i}") for i in range(8)], "doc_id long, lang string, text string")
+    language_id.drop_unidentified(docs).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
