@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riskloom.operators.labels import label_loans
-from riskloom.streaming import labels, monitors
+from riskloom.streaming import deliveries, labels, monitors
 
 
 def _land(spark, frame, path, files):
@@ -56,3 +56,24 @@ def test_months_of_a_loan_share_state(spark, tmp_path):
     want = {year * 100 + month: (3, 3) for year in (2023, 2024) for month in range(1, 13)}
     assert got == want | {202301: (4, 3), 202412: (4, 4), -7: (1, 1)}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 8  # a loan and year each, not a loan and month
+
+
+def test_streamed_deliveries_rewrite_only_their_months(spark, tmp_path):
+    from riskloom.operators.ingest import monthly_ledger
+
+    base = spark.createDataFrame(
+        [("a", 202401, 1.0), ("a", 202402, 2.0), ("b", 202402, 3.0)],
+        "loan_sequence_number string, monthly_reporting_period int, current_actual_upb double",
+    )
+    # Lines made up for the test: two files, each restating or adding one month.
+    lines = [("one", 1, "a|202402|5"), ("two", 1, "a|202402|6"), ("two", 2, "a|202403|7")]
+    lines = spark.createDataFrame([(f, n, line + "|" * 29) for f, n, line in lines], "file_name string, line_number int, line string")
+    lines = lines.withColumn("delivered_at", F.expr("TIMESTAMP_NTZ'2024-04-01 00:00:00'"))
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "table")
+    for name in ("one", "two"):
+        lines.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(landing)
+        source = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        deliveries.start_performance_ingest(spark, source, base, table, str(tmp_path / "ckpt")).awaitTermination()
+    assert set(monthly_ledger(spark, table, base).folders()) == {202402, 202403}
+    got = sorted(map(tuple, deliveries.current_table(spark, table, base).collect()))
+    assert got == [("a", 202401, 1.0), ("a", 202402, 6.0), ("a", 202403, 7.0), ("b", 202402, 3.0)]
