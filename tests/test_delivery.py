@@ -174,6 +174,21 @@ def test_delivery_rewrites_only_touched_months(spark, tmp_path):
     assert ledger.folders() == after
 
 
+def test_first_delivery_leaves_other_months_in_the_given_table(spark, tmp_path):
+    from riskloom.operators.ingest import monthly_ledger
+
+    fields = "loan_sequence_number string, monthly_reporting_period int, loan_age int"
+    base = spark.createDataFrame([("a", 202001, 1), ("b", 202001, 3), ("a", 202002, 2), ("a", None, 9), ("a", None, 9)], fields)
+    delivered = spark.createDataFrame([("a", 202001, 5)], fields).selectExpr(
+        "*", "'first' AS file_name", "TIMESTAMP_NTZ'2020-03-01 00:00:00' AS delivered_at", "1L AS line_number")
+    ledger = monthly_ledger(spark, str(tmp_path), base)
+    table = ledger.apply(delivered)
+    assert set(ledger.folders()) == {202001}
+    want = [("a", 202001, 5), ("b", 202001, 3), ("a", 202002, 2), ("a", None, 9), ("a", None, 9)]
+    assert sorted(map(str, map(tuple, table.collect()))) == sorted(map(str, want))
+    assert sorted(map(tuple, ledger.current([202002, 202003]).collect())) == [("a", 202002, 2)]
+
+
 def test_incremental_labels_equal_full_recompute(spark, mid_dir):
     incremental = J.refresh_labels_incremental(spark, mid_dir)
     merged = J.ingest_performance_delivery(spark, mid_dir)
