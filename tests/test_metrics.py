@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,18 @@ def test_single_class_split_has_null_auc(spark):
     assert metrics.roc_auc(df).first()["auc"] is None
     assert metrics.average_precision(df).first()["average_precision"] is None
     assert metrics.evaluate_scores(df).first()["curve_points"] == 0
+
+
+def test_auc_of_packed_scores(spark):
+    # Made-up scores of three series: many ties, a class that is absent, and tasks that see parts of a series.
+    rng = np.random.default_rng(5)
+    score = {0: rng.integers(0, 9, 600) / 8, 1: rng.random(600), 2: rng.random(600)}
+    label = {0: rng.integers(0, 2, 600), 1: (rng.random(600) < 0.1).astype(int), 2: np.ones(600, int)}
+    rows = [(s, float(x), int(y)) for s in score for x, y in zip(score[s], label[s])]
+    want = {r["series"]: r["auc"] for r in metrics.roc_auc(spark.createDataFrame(rows, "series int, score double, default int"), group="series").collect()}
+    assert want[2] is None
+    for bounds in ((), (0.25, 0.5, 0.99)):
+        parts = [metrics.pack_scores(s, score[s][i::3], label[s][i::3], bounds) for s in score for i in range(3)]
+        assert all(len(part) <= 2 * (len(bounds) + 1) for part in parts)
+        got = metrics.packed_auc(spark.createDataFrame(pd.concat(parts), metrics.PACKED_SCORES))
+        assert got[2] is None and [got[0], got[1]] == pytest.approx([want[0], want[1]], abs=1e-12)
